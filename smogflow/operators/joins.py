@@ -1,0 +1,22 @@
+"""Join helpers that broadcast only sides whose size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension table broadcast explicitly, in rows.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def join_dimension(facts: DataFrame, dimension: DataFrame, on, how: str = "inner",
+                   max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Join a fact table to a dimension table, broadcasting the dimension when it is small.
+
+    The dimension's row count is checked first (for a Parquet scan this is
+    answered from file footers). Above ``max_rows`` a regular shuffle join is
+    planned and AQE may still convert it once it has measured both sides.
+    """
+    if dimension.count() <= max_rows:
+        return facts.join(F.broadcast(dimension), on, how)
+    return facts.join(dimension, on, how)
