@@ -141,3 +141,76 @@ def run_approx_device_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def run_day_partition_key(spark: SparkSession, root: str) -> DataFrame:
     return day_partition_keys(device_messages(spark, root))
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) over device_messages, for tests
+
+_DEC = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+# Decoded telemetry: one row per message with its fields and the typed measures.
+DEVICE_FIELDS_SQL = f"""
+WITH f AS (
+  SELECT "partition", "offset", "timestamp", value, string_split(decode(value), ',') AS a
+  FROM device_messages
+), d AS (
+  SELECT *,
+    CASE WHEN value IS NULL THEN 'null_value'
+         WHEN len(a) <> 5 THEN 'field_count'
+         WHEN NOT ((a[3] IS NULL OR trim(a[3]) IN ('', 'nan', 'NaN') OR regexp_full_match(trim(a[3]), '{_DEC}'))
+               AND (a[4] IS NULL OR trim(a[4]) IN ('', 'nan', 'NaN') OR regexp_full_match(trim(a[4]), '{_DEC}'))
+               AND (a[5] IS NULL OR trim(a[5]) IN ('', 'nan', 'NaN') OR regexp_full_match(trim(a[5]), '{_DEC}')))
+           THEN 'bad_number' END AS error
+  FROM f
+), v AS (
+  SELECT "partition", "offset", "timestamp", error, a[1] AS event_text,
+    CASE WHEN error IS NULL THEN a[2] END AS device,
+    CASE WHEN error IS NULL AND regexp_full_match(trim(a[3]), '{_DEC}') THEN TRY_CAST(trim(a[3]) AS DOUBLE) END AS temp,
+    CASE WHEN error IS NULL AND regexp_full_match(trim(a[4]), '{_DEC}') THEN TRY_CAST(trim(a[4]) AS DOUBLE) END AS humd,
+    CASE WHEN error IS NULL AND regexp_full_match(trim(a[5]), '{_DEC}') THEN TRY_CAST(trim(a[5]) AS DOUBLE) END AS pres
+  FROM d
+)
+"""
+
+DEVICE_MESSAGE_DECODE_SQL = DEVICE_FIELDS_SQL + """
+SELECT "partition", "offset", device, temp, humd, pres, error FROM v
+"""
+
+DEVICE_AVERAGES_SQL = DEVICE_FIELDS_SQL + """
+SELECT device, avg(temp) AS temp, avg(humd) AS humd, avg(pres) AS pres FROM v WHERE error IS NULL GROUP BY device
+"""
+
+DEVICE_DAILY_STATS_SQL = DEVICE_FIELDS_SQL + f"""
+, t AS (
+  SELECT *, make_timestamp(CAST(round(TRY_CAST(trim(event_text) AS DECIMAL(38, 6)) * 1000000) AS BIGINT)) AS event_time
+  FROM v WHERE error IS NULL AND regexp_full_match(trim(event_text), '{_DEC}')
+)
+SELECT device, strftime(event_time, '%Y-%m-%d') AS date, count(*) AS messages, min(temp) AS temp_min,
+       max(temp) AS temp_max, avg(temp) AS temp_mean, stddev_samp(temp) AS temp_stddev,
+       avg(humd) AS humd_mean, avg(pres) AS pres_mean
+FROM t WHERE event_time IS NOT NULL GROUP BY ALL
+"""
+
+DEVICE_OUTLIER_READINGS_SQL = DEVICE_FIELDS_SQL + """
+, s AS (SELECT device, avg(temp) AS mu, stddev_samp(temp) AS sigma FROM v WHERE error IS NULL AND temp IS NOT NULL GROUP BY device)
+SELECT "partition", "offset", v.device, temp, (temp - mu) / sigma AS z
+FROM v JOIN s ON v.device = s.device
+WHERE error IS NULL AND temp IS NOT NULL AND sigma > 0 AND abs(temp - mu) > 4 * sigma
+"""
+
+LATE_DEVICE_MESSAGES_SQL = f"""
+WITH f AS (
+  SELECT "partition", "offset", "timestamp", string_split(decode(value), ',') AS a FROM device_messages
+), t AS (
+  SELECT "partition", "offset", a[2] AS device, "timestamp" AS broker_time,
+         make_timestamp(CAST(round(TRY_CAST(trim(a[1]) AS DECIMAL(38, 6)) * 1000000) AS BIGINT)) AS event_time
+  FROM f WHERE len(a) >= 2 AND regexp_full_match(trim(a[1]), '{_DEC}')
+)
+SELECT "partition", "offset", device, event_time, broker_time,
+       (epoch_us(broker_time) - epoch_us(event_time)) / 1e6 AS lag_seconds
+FROM t WHERE (epoch_us(broker_time) - epoch_us(event_time)) / 1e6 > 600
+"""
+
+DAY_PARTITION_KEY_SQL = """
+SELECT "partition", "offset", strftime("timestamp", '%Y%m%d') AS day FROM device_messages
+"""

@@ -168,3 +168,112 @@ def run_epoch_utc_string(spark: SparkSession, root: str) -> DataFrame:
 
 def run_search_document_ids(spark: SparkSession, root: str) -> DataFrame:
     return search_document_ids(api_responses(spark, root))
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) over api_responses, for tests
+
+# One row per list element of successful JSON-object bodies, components by name.
+HOURLY_READINGS_SQL = """
+WITH r AS (
+  SELECT * FROM api_responses
+  WHERE http_status = 200 AND body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT'
+), e AS (
+  SELECT response_id, location_id, day, fetched_at,
+         TRY_CAST(json_extract_string(body, '$.coord.lon') AS DOUBLE) AS lon,
+         TRY_CAST(json_extract_string(body, '$.coord.lat') AS DOUBLE) AS lat,
+         CAST(pos AS INTEGER) AS pos, json_extract(body, '$.list[' || pos || ']') AS el
+  FROM r, unnest(range(CAST(CASE WHEN json_type(body, '$.list') = 'ARRAY' THEN json_array_length(body, '$.list') ELSE 0 END AS BIGINT))) AS t(pos)
+), readings AS (
+  SELECT response_id, location_id, day, fetched_at, lon, lat, pos,
+         TRY_CAST(json_extract_string(el, '$.main.aqi') AS INTEGER) AS aqi,
+         TRY_CAST(json_extract_string(el, '$.components.co') AS DOUBLE) AS co,
+         TRY_CAST(json_extract_string(el, '$.components.no') AS DOUBLE) AS "no",
+         TRY_CAST(json_extract_string(el, '$.components.no2') AS DOUBLE) AS no2,
+         TRY_CAST(json_extract_string(el, '$.components.o3') AS DOUBLE) AS o3,
+         TRY_CAST(json_extract_string(el, '$.components.so2') AS DOUBLE) AS so2,
+         TRY_CAST(json_extract_string(el, '$.components.pm2_5') AS DOUBLE) AS pm2_5,
+         TRY_CAST(json_extract_string(el, '$.components.pm10') AS DOUBLE) AS pm10,
+         TRY_CAST(json_extract_string(el, '$.components.nh3') AS DOUBLE) AS nh3,
+         TRY_CAST(json_extract_string(el, '$.dt') AS BIGINT) AS dt,
+         json_extract(el, '$.components') AS components
+  FROM e
+)
+"""
+
+HOURLY_FLATTEN_SQL = HOURLY_READINGS_SQL + """
+SELECT response_id, pos, day, lon, lat, co, "no", no2, o3, so2, pm2_5, pm10, nh3, dt FROM readings
+"""
+
+HOURLY_LATEST_SNAPSHOT_SQL = HOURLY_READINGS_SQL + """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT location_id, dt, response_id, fetched_at, aqi, co, "no", no2, o3, so2, pm2_5, pm10, nh3,
+         count(*) OVER k AS snapshots,
+         row_number() OVER (PARTITION BY location_id, dt ORDER BY fetched_at DESC, response_id DESC, pos DESC) AS rn
+  FROM readings WHERE dt IS NOT NULL WINDOW k AS (PARTITION BY location_id, dt))
+WHERE rn = 1
+"""
+
+HOURLY_DAILY_MEANS_SQL = HOURLY_READINGS_SQL + """
+, latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY location_id, dt ORDER BY fetched_at DESC, response_id DESC, pos DESC) AS rn
+    FROM readings WHERE dt IS NOT NULL) WHERE rn = 1
+)
+SELECT location_id, strftime(make_timestamp(dt * 1000000), '%Y-%m-%d') AS date, count(*) AS hours,
+       avg(co) AS co, avg("no") AS "no", avg(no2) AS no2, avg(o3) AS o3, avg(so2) AS so2,
+       avg(pm2_5) AS pm2_5, avg(pm10) AS pm10, avg(nh3) AS nh3
+FROM latest GROUP BY ALL
+"""
+
+HOURLY_SNAPSHOT_CONFLICTS_SQL = HOURLY_READINGS_SQL + """
+SELECT location_id, dt, count(*) AS readings,
+       count(DISTINCT (co, "no", no2, o3, so2, pm2_5, pm10, nh3)) AS versions,
+       max(no2) - min(no2) AS no2_range
+FROM readings WHERE dt IS NOT NULL GROUP BY ALL HAVING count(DISTINCT (co, "no", no2, o3, so2, pm2_5, pm10, nh3)) >= 2
+"""
+
+EPOCH_UTC_STRING_SQL = HOURLY_READINGS_SQL + """
+SELECT response_id, pos, dt, strftime(make_timestamp(dt * 1000000), '%Y-%m-%d %H:%M:%S') AS date
+FROM readings WHERE dt IS NOT NULL
+"""
+
+FETCH_OUTCOME_SUMMARY_SQL = """
+SELECT day, http_status, count(*) AS responses, count(DISTINCT location_id) AS locations,
+       count(*) FILTER (WHERE body IS NULL) AS null_bodies,
+       CAST(coalesce(sum(CASE WHEN body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT'
+                               AND json_type(body, '$.list') = 'ARRAY' THEN json_array_length(body, '$.list') ELSE 0 END), 0) AS BIGINT)
+         AS readings
+FROM api_responses GROUP BY ALL
+"""
+
+RESPONSE_COORD_MISMATCH_SQL = """
+WITH r AS (
+  SELECT response_id, location_id,
+         TRY_CAST(json_extract_string(body, '$.coord.lon') AS DOUBLE) AS body_lon,
+         TRY_CAST(json_extract_string(body, '$.coord.lat') AS DOUBLE) AS body_lat
+  FROM api_responses
+  WHERE http_status = 200 AND body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT'
+), k AS (
+  SELECT r.*, p.lat AS point_lat, p.lon AS point_lon,
+    CASE WHEN body_lon IS NULL OR body_lat IS NULL THEN 'missing'
+         WHEN body_lon = p.lat AND body_lat = p.lon THEN 'swapped'
+         WHEN body_lon <> p.lon OR body_lat <> p.lat THEN 'other' END AS kind
+  FROM r JOIN monitoring_points p USING (location_id)
+)
+SELECT response_id, location_id, point_lat, point_lon, body_lat, body_lon, kind FROM k WHERE kind IS NOT NULL
+"""
+
+COMPONENT_DISCOVERY_SQL = HOURLY_READINGS_SQL + """
+, k AS (
+  SELECT response_id, pos, key AS component, min(CAST(i AS INTEGER) - 1) AS position
+  FROM readings, unnest(json_keys(components)) WITH ORDINALITY AS t(key, i)
+  WHERE json_type(components) = 'OBJECT'
+  GROUP BY ALL
+), g AS (
+  SELECT component, min(position) AS first_position, count(*) AS elements FROM k GROUP BY component
+)
+SELECT component, first_position,
+       CAST(row_number() OVER (ORDER BY first_position, component) - 1 AS INTEGER) AS ordinal, elements
+FROM g
+"""

@@ -192,3 +192,77 @@ def run_row_uuid(spark: SparkSession, root: str) -> DataFrame:
 
 def run_message_retry_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return message_retry_duplicates(station_messages(spark, root), device_messages(spark, root))
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the message tables, for tests
+
+_DEC = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+_INT = r"[+-]?[0-9]+"
+
+
+def _dec_ok(x: str) -> str:
+    return f"({x} IS NULL OR trim({x}) IN ('', 'nan', 'NaN') OR regexp_full_match(trim({x}), '{_DEC}'))"
+
+
+def _int_ok(x: str) -> str:
+    return (f"({x} IS NULL OR trim({x}) IN ('', 'nan', 'NaN') OR (regexp_full_match(trim({x}), '{_INT}')"
+            f" AND TRY_CAST(trim({x}) AS INTEGER) IS NOT NULL))")
+
+
+def _typed(i: int, name: str) -> str:
+    x = f"a[{i + 1}]"
+    if name in DOUBLE_FIELDS:
+        return f"CASE WHEN error IS NULL AND regexp_full_match(trim({x}), '{_DEC}') THEN TRY_CAST(trim({x}) AS DOUBLE) END AS {name}"
+    if name in INT_FIELDS:
+        return f"CASE WHEN error IS NULL AND regexp_full_match(trim({x}), '{_INT}') THEN TRY_CAST(trim({x}) AS INTEGER) END AS {name}"
+    return f"CASE WHEN error IS NULL THEN {x} END AS {name}"
+
+
+_NUMBERS_OK = " AND ".join(
+    (_dec_ok if n in DOUBLE_FIELDS else _int_ok)(f"a[{i + 1}]")
+    for i, n in enumerate(STATION_FIELDS) if n in DOUBLE_FIELDS or n in INT_FIELDS)
+
+STATION_MESSAGE_DECODE_SQL = f"""
+WITH f AS (SELECT *, string_split(decode(value), ',') AS a FROM station_messages),
+d AS (
+  SELECT *, CASE WHEN value IS NULL THEN 'null_value' WHEN len(a) <> 17 THEN 'field_count'
+                 WHEN NOT ({_NUMBERS_OK}) THEN 'bad_number' END AS error
+  FROM f
+)
+SELECT "partition", "offset", {", ".join(_typed(i, n) for i, n in enumerate(STATION_FIELDS))}, error FROM d
+"""
+
+MESSAGE_VALUE_DECODE_SQL = """
+SELECT "partition", "offset", decode(value) AS text FROM station_messages
+"""
+
+DELIMITED_SPLIT_SQL = """
+SELECT "partition", "offset", CAST(len(string_split(decode(value), ',')) AS INTEGER) AS n_fields,
+       string_split(decode(value), ',') AS fields, string_split(decode(value), ',')[7] AS code_station
+FROM station_messages
+"""
+
+MESSAGE_RETRY_DUPLICATES_SQL = """
+SELECT topic, value, count(*) AS copies, min("timestamp") AS first_timestamp, max("timestamp") AS last_timestamp
+FROM (SELECT topic, value, "timestamp" FROM station_messages UNION ALL SELECT topic, value, "timestamp" FROM device_messages)
+WHERE value IS NOT NULL GROUP BY topic, value HAVING count(*) >= 2
+"""
+
+
+def _quote_sql(x: str) -> str:
+    return (f"coalesce(CASE WHEN regexp_matches({x}, '[,\"\\r\\n]') OR starts_with({x}, ' ') OR ends_with({x}, ' ')"
+            f" THEN '\"' || replace({x}, '\"', '\"\"') || '\"' ELSE {x} END, '')")
+
+
+STATION_MESSAGE_ENCODE_SQL = f"""
+WITH s AS (
+  SELECT *, strpos(geo_point_2d, ',') AS c FROM station_readings
+), p AS (
+  SELECT *, trim(CASE WHEN c > 0 THEN substr(geo_point_2d, 1, c - 1) ELSE geo_point_2d END) AS lon,
+            CASE WHEN c > 0 THEN trim(substr(geo_point_2d, c + 1)) WHEN geo_point_2d IS NOT NULL THEN '' END AS lat
+  FROM s
+)
+SELECT source_file, line_no, encode({" || ',' || ".join(_quote_sql(x) for x in ["lon", "lat"] + LINE_FIELDS_AFTER_POINT)}) AS value
+FROM p
+"""

@@ -394,3 +394,203 @@ def run_sql_view_query(spark: SparkSession, root: str, view: str = "station_read
     """Expose station_readings as a view and run the optional predicate on it."""
     from smogflow.operators.views import view_query
     return view_query(station_readings(spark, root).select(*STATION_LINE_COLUMNS), view, predicate)
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the station_readings table, for tests
+
+
+DECIMAL_SQL_PATTERN = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+# Latest version per (station, pollutant, UTC period start), with the key's version count.
+STATION_VERSIONS_SQL = f"""
+WITH p AS (
+  SELECT *, upper(trim(nom_poll)) AS poll,
+    try_strptime(substr(date_debut, 1, 19), '%Y-%m-%dT%H:%M:%S')
+      - to_minutes(CAST((CASE WHEN substr(date_debut, 20, 1) = '-' THEN -1 ELSE 1 END)
+          * (TRY_CAST(substr(date_debut, 21, 2) AS INTEGER) * 60 + TRY_CAST(substr(date_debut, 24, 2) AS INTEGER)) AS BIGINT))
+      AS period_start
+  FROM station_readings
+  WHERE regexp_full_match(date_debut, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}[+-][0-9]{{2}}:[0-9]{{2}}')
+),
+v AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY code_station, poll, period_start
+                                 ORDER BY day DESC, source_file DESC, line_no DESC) AS rn,
+              count(*) OVER (PARTITION BY code_station, poll, period_start) AS versions
+    FROM p WHERE period_start IS NOT NULL) WHERE rn = 1
+),
+c AS (
+  SELECT *, TRY_CAST(trim(valeur) AS DOUBLE) AS value FROM v
+  WHERE trim(statut_valid) = '1' AND regexp_full_match(trim(valeur), '{DECIMAL_SQL_PATTERN}')
+)
+"""
+
+STATION_DAILY_MEANS_SQL = STATION_VERSIONS_SQL + """
+SELECT code_station, poll AS nom_poll, substr(date_debut, 1, 10) AS local_date,
+       avg(value) AS mean_value, count(*) AS periods
+FROM c GROUP BY ALL
+"""
+
+STATION_THRESHOLD_EXCEEDANCES_SQL = STATION_VERSIONS_SQL + """
+SELECT code_station, poll AS nom_poll, substr(date_debut, 1, 7) AS month, count(*) AS periods,
+       count(*) FILTER (WHERE value > CASE poll WHEN 'NO2' THEN 200 WHEN 'O3' THEN 180 WHEN 'SO2' THEN 350 END) AS exceedances
+FROM c WHERE poll IN ('NO2', 'O3', 'SO2') GROUP BY ALL
+"""
+
+STATION_HOUR_COMPLETENESS_SQL = STATION_VERSIONS_SQL + """
+SELECT code_station, poll AS nom_poll, strftime(period_start, '%Y-%m-%d') AS date,
+       CAST(count(DISTINCT hour(period_start)) AS INTEGER) AS hours_present,
+       count(DISTINCT hour(period_start)) / 24.0 AS completeness
+FROM c GROUP BY ALL
+"""
+
+POLLUTION_EPISODES_SQL = STATION_VERSIONS_SQL + """
+, e AS (
+  SELECT code_station, poll, period_start, value FROM c
+  WHERE value > CASE poll WHEN 'NO2' THEN 200 WHEN 'O3' THEN 180 WHEN 'SO2' THEN 350 END
+), g AS (
+  SELECT *, sum(CASE WHEN prev IS NULL OR period_start - prev > INTERVAL 1 HOUR THEN 1 ELSE 0 END)
+              OVER (PARTITION BY code_station, poll ORDER BY period_start) AS episode
+  FROM (SELECT *, lag(period_start) OVER (PARTITION BY code_station, poll ORDER BY period_start) AS prev FROM e)
+)
+SELECT code_station, poll AS nom_poll, min(period_start) AS episode_start, max(period_start) AS last_start,
+       count(*) AS periods, max(value) AS peak
+FROM g GROUP BY code_station, poll, episode
+"""
+
+OZONE_EIGHT_HOUR_MAX_SQL = STATION_VERSIONS_SQL + """
+, w AS (
+  SELECT code_station, period_start,
+         count(value) OVER r AS n, avg(value) OVER r AS m
+  FROM c WHERE poll = 'O3'
+  WINDOW r AS (PARTITION BY code_station ORDER BY period_start
+               RANGE BETWEEN INTERVAL '7 hours 59 minutes 59 seconds' PRECEDING AND CURRENT ROW)
+)
+SELECT code_station, strftime(period_start, '%Y-%m-%d') AS date, max(m) AS max_8h, count(*) AS windows
+FROM w WHERE n >= 6 GROUP BY ALL
+"""
+
+STATION_LATEST_REVISION_SQL = STATION_VERSIONS_SQL + f"""
+SELECT code_station, poll AS nom_poll, period_start,
+       CASE WHEN regexp_full_match(trim(valeur), '{DECIMAL_SQL_PATTERN}') THEN TRY_CAST(trim(valeur) AS DOUBLE) END AS valeur,
+       CASE WHEN regexp_full_match(trim(statut_valid), '[0-9]+') THEN TRY_CAST(trim(statut_valid) AS INTEGER) END AS statut_valid,
+       day, source_file, line_no, versions
+FROM v
+"""
+
+STATION_REVISION_LOG_SQL = STATION_VERSIONS_SQL.split("v AS (")[0].rstrip().rstrip(",") + f"""
+, t AS (
+  SELECT DISTINCT code_station, poll, period_start, day, source_file, line_no,
+    CASE WHEN regexp_full_match(trim(valeur), '{DECIMAL_SQL_PATTERN}') THEN TRY_CAST(trim(valeur) AS DOUBLE) END AS val,
+    CASE WHEN regexp_full_match(trim(statut_valid), '[0-9]+') THEN TRY_CAST(trim(statut_valid) AS INTEGER) END AS st
+  FROM p WHERE period_start IS NOT NULL
+), l AS (
+  SELECT *, lag(val) OVER o AS old_valeur, lag(st) OVER o AS old_statut, row_number() OVER o AS n
+  FROM t WINDOW o AS (PARTITION BY code_station, poll, period_start ORDER BY day, source_file, line_no)
+)
+SELECT code_station, poll AS nom_poll, period_start, day, source_file, line_no,
+       old_valeur, val AS new_valeur, old_statut, st AS new_statut
+FROM l WHERE n > 1 AND (val IS DISTINCT FROM old_valeur OR st IS DISTINCT FROM old_statut)
+"""
+
+STATION_DIRECTORY_SQL = """
+SELECT code_station,
+       arg_max(nom_station, (day, source_file, line_no)) AS nom_station,
+       arg_max(nom_com, (day, source_file, line_no)) AS nom_com,
+       arg_max(nom_dept, (day, source_file, line_no)) AS nom_dept,
+       arg_max(typologie, (day, source_file, line_no)) AS typologie,
+       arg_max(influence, (day, source_file, line_no)) AS influence,
+       arg_max(geo_point_2d, (day, source_file, line_no)) AS geo_point_2d,
+       min(day) AS first_day, max(day) AS last_day, count(*) AS lines,
+       count(DISTINCT upper(trim(nom_poll))) AS pollutants
+FROM station_readings GROUP BY code_station
+"""
+
+STATION_ATTRIBUTE_HISTORY_SQL = """
+WITH o AS (
+  SELECT *, CASE WHEN row_number() OVER w = 1
+                   OR (nom_station, nom_com, nom_dept, typologie, influence) IS DISTINCT FROM
+                      (lag(nom_station) OVER w, lag(nom_com) OVER w, lag(nom_dept) OVER w,
+                       lag(typologie) OVER w, lag(influence) OVER w)
+                 THEN 1 ELSE 0 END AS new_version
+  FROM station_readings WINDOW w AS (PARTITION BY code_station ORDER BY day, source_file, line_no)
+), n AS (
+  SELECT *, sum(new_version) OVER (PARTITION BY code_station ORDER BY day, source_file, line_no
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS version
+  FROM o
+), g AS (
+  SELECT code_station, CAST(version AS INTEGER) AS version, min(day) AS valid_from,
+         arg_min(nom_station, (day, source_file, line_no)) AS nom_station,
+         arg_min(nom_com, (day, source_file, line_no)) AS nom_com,
+         arg_min(nom_dept, (day, source_file, line_no)) AS nom_dept,
+         arg_min(typologie, (day, source_file, line_no)) AS typologie,
+         arg_min(influence, (day, source_file, line_no)) AS influence,
+         count(*) AS rows
+  FROM n GROUP BY code_station, version
+)
+SELECT code_station, version, valid_from, lead(valid_from) OVER (PARTITION BY code_station ORDER BY version) AS valid_to,
+       nom_station, nom_com, nom_dept, typologie, influence, rows
+FROM g
+"""
+
+NUMERIC_CAST_SQL = f"""
+SELECT source_file, line_no,
+  CASE WHEN regexp_full_match(trim(valeur), '{DECIMAL_SQL_PATTERN}') THEN TRY_CAST(trim(valeur) AS DOUBLE) END AS valeur,
+  valeur IS NULL OR trim(valeur) IN ('', 'nan', 'NaN') OR regexp_full_match(trim(valeur), '{DECIMAL_SQL_PATTERN}') AS valeur_ok,
+  CASE WHEN regexp_full_match(trim(insee_com), '[+-]?[0-9]+') THEN TRY_CAST(trim(insee_com) AS INTEGER) END AS insee_com,
+  insee_com IS NULL OR trim(insee_com) = ''
+    OR (regexp_full_match(trim(insee_com), '[+-]?[0-9]+') AND TRY_CAST(trim(insee_com) AS INTEGER) IS NOT NULL) AS insee_ok
+FROM station_readings
+"""
+
+START_DATE_EPOCH_SQL = """
+SELECT source_file, line_no, date_debut,
+  CASE WHEN regexp_full_match(substr(date_debut, 1, 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+       THEN CAST(epoch(try_strptime(substr(date_debut, 1, 10), '%Y-%m-%d')) AS BIGINT) END AS data_date
+FROM station_readings
+"""
+
+START_DATE_LEGACY_EPOCH_SQL = """
+SELECT source_file, line_no, date_debut,
+  CASE WHEN regexp_full_match(substr(date_debut, 1, 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+         AND TRY_CAST(substr(date_debut, 6, 2) AS INTEGER) <= 59
+         AND TRY_CAST(substr(date_debut, 9, 2) AS INTEGER) BETWEEN 1 AND 31
+         AND TRY_CAST(substr(date_debut, 1, 4) AS INTEGER) >= 1
+       THEN CAST(epoch(make_date(TRY_CAST(substr(date_debut, 1, 4) AS INTEGER), 1, 1)) AS BIGINT)
+            + (TRY_CAST(substr(date_debut, 9, 2) AS BIGINT) - 1) * 86400 + TRY_CAST(substr(date_debut, 6, 2) AS BIGINT) * 60
+  END AS legacy_date
+FROM station_readings
+"""
+
+SQL_VIEW_QUERY_SQL = """
+SELECT source_file, line_no, day, geo_point_2d, nom_dept, nom_com, insee_com, nom_station, code_station,
+       typologie, influence, nom_poll, id_poll_ue, valeur, unite, date_debut, date_fin, statut_valid,
+       code_epci, code_zone
+FROM station_readings
+"""
+
+DOCUMENT_ORDINAL_ID_SQL = """
+SELECT source_file, line_no, row_number() OVER (ORDER BY day, source_file, line_no) - 1 AS _id
+FROM station_readings
+"""
+
+_INT_OK = "({c} IS NULL OR trim({c}) IN ('', 'nan', 'NaN') OR (regexp_full_match(trim({c}), '[+-]?[0-9]+') AND TRY_CAST(trim({c}) AS INTEGER) IS NOT NULL))"
+_DEC_OK = "({c} IS NULL OR trim({c}) IN ('', 'nan', 'NaN') OR regexp_full_match(trim({c}), '" + DECIMAL_SQL_PATTERN + "'))"
+_POINT_OK = ("(geo_point_2d IS NULL OR (len(string_split(geo_point_2d, ',')) = 2"
+             " AND regexp_full_match(trim(string_split(geo_point_2d, ',')[1]), '" + DECIMAL_SQL_PATTERN + "')"
+             " AND regexp_full_match(trim(string_split(geo_point_2d, ',')[2]), '" + DECIMAL_SQL_PATTERN + "')))")
+
+STATION_QUARANTINE_REPORT_SQL = f"""
+WITH r AS (
+  SELECT day, CASE
+    WHEN NOT {_POINT_OK} THEN 'geo_point_2d'
+    WHEN NOT {_INT_OK.format(c='insee_com')} THEN 'insee_com'
+    WHEN NOT {_INT_OK.format(c='id_poll_ue')} THEN 'id_poll_ue'
+    WHEN NOT {_DEC_OK.format(c='valeur')} THEN 'valeur'
+    WHEN NOT {_INT_OK.format(c='statut_valid')} THEN 'statut_valid'
+    WHEN NOT {_INT_OK.format(c='code_epci')} THEN 'code_epci' END AS reason
+  FROM station_readings
+)
+SELECT day, reason, count(*) AS lines FROM r WHERE reason IS NOT NULL GROUP BY ALL
+"""
