@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smogflow.functions.text import comma_fields, decimal_ok, decimal_value, stripped, utf8_text, DECIMAL_PATTERN
+from smogflow.functions.text import DECIMAL_PATTERN, MISSING_MARKERS, comma_fields, decimal_value, stripped, utf8_text
 from smogflow.functions.time import day_key, epoch_micros_to_utc_ntz, utc_date_string
 from smogflow.sources.tables import device_messages
 
@@ -29,20 +29,27 @@ def decode_device_messages(messages: DataFrame, keep=("partition", "offset")) ->
     """device, temp, humd, pres and an ``error`` column; failed messages have null fields.
 
     Also carries ``_event_text``, the raw first field, for callers that use
-    event time.
+    event time. The text is split once, behind a generator so that filters on
+    the result are not pushed below the split, and each measure typed once.
     """
-    arr = comma_fields(utf8_text("value"))
-    numbers_ok = decimal_ok(F.get(arr, 2)) & decimal_ok(F.get(arr, 3)) & decimal_ok(F.get(arr, 4))
-    error = (F.when(F.col("value").isNull(), F.lit("null_value"))
-             .when(F.size(arr) != 5, F.lit("field_count"))
+    split = messages.select(*keep, F.inline(F.array(F.struct(
+        F.col("value").isNull().alias("_null"), comma_fields(utf8_text("value")).alias("_f")))))
+    typed = split.select(
+        *keep, "_null", F.size("_f").alias("_n"), F.get(F.col("_f"), 0).alias("_event_text"),
+        F.get(F.col("_f"), 1).alias("device"),
+        *[decimal_value(F.get(F.col("_f"), i + 2)).alias(m) for i, m in enumerate(MEASURES)],
+        *[(F.get(F.col("_f"), i + 2).isNull() | F.trim(F.get(F.col("_f"), i + 2)).isin(*MISSING_MARKERS)).alias(f"_m_{m}")
+          for i, m in enumerate(MEASURES)])
+    numbers_ok = F.lit(True)
+    for m in MEASURES:
+        numbers_ok = numbers_ok & (F.col(f"_m_{m}") | F.col(m).isNotNull())
+    error = (F.when(F.col("_null"), F.lit("null_value"))
+             .when(F.col("_n") != 5, F.lit("field_count"))
              .when(~numbers_ok, F.lit("bad_number")))
-    staged = messages.select(*keep, arr.alias("_f"), error.alias("error"))
+    flagged = typed.select(*keep, "device", *MEASURES, "_event_text", error.alias("error"))
     ok = F.col("error").isNull()
-    return staged.select(
-        *keep,
-        F.when(ok, F.get(F.col("_f"), 1)).alias("device"),
-        *[F.when(ok, decimal_value(F.get(F.col("_f"), i + 2))).alias(m) for i, m in enumerate(MEASURES)],
-        "error", F.when(ok, F.get(F.col("_f"), 0)).alias("_event_text"))
+    return flagged.select(*keep, *[F.when(ok, F.col(c)).alias(c) for c in ["device", *MEASURES]],
+                          "error", F.when(ok, F.col("_event_text")).alias("_event_text"))
 
 
 def device_message_decode(messages: DataFrame) -> DataFrame:

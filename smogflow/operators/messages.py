@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from smogflow.functions.ids import message_uuid
 from smogflow.functions.text import (
-    comma_fields, csv_field, decimal_ok, decimal_value, integer_ok, integer_value, utf8_text,
+    MISSING_MARKERS, comma_fields, csv_field, decimal_ok, decimal_value, integer_ok, integer_value, utf8_text,
 )
 from smogflow.functions.time import start_date_epoch
 from smogflow.sources.tables import device_messages, station_messages, station_readings
@@ -119,12 +119,33 @@ def station_decode_error(value: str | Column = "value", quoted: bool = False) ->
 
 
 def decode_station_messages(messages: DataFrame, keep=("partition", "offset"), quoted: bool = False) -> DataFrame:
-    """Typed 17-field measurements with an ``error`` column; failed messages have null fields."""
-    arr, error = station_decode_error("value", quoted)
-    staged = messages.select(*keep, arr.alias("_f"), error.alias("error"))
+    """Typed 17-field measurements with an ``error`` column; failed messages have null fields.
+
+    The text is split once per message, behind a generator: a filter on the
+    result (such as ``error IS NULL``) cannot be pushed below it, so the split
+    is never repeated inside a pushed-down predicate. Each numeric field is
+    typed once and the error derived from the typed fields.
+    """
+    v = F.col("value")
+    arr = quoted_fields(utf8_text(v)) if quoted else comma_fields(utf8_text(v))
+    split = messages.select(*keep, F.inline(F.array(F.struct(v.isNull().alias("_null"), arr.alias("_f")))))
+    typed_cols, checks = [], []
+    for i, name in enumerate(STATION_FIELDS):
+        raw = F.get(F.col("_f"), i)
+        typed_cols.append(_typed_field(F.col("_f"), i, name).alias(name))
+        if name in DOUBLE_FIELDS or name in INT_FIELDS:
+            checks.append((raw.isNull() | F.trim(raw).isin(*MISSING_MARKERS)).alias(f"_m_{name}"))
+    typed = split.select(*keep, "_null", F.size("_f").alias("_n"), *typed_cols, *checks)
+    numbers_ok = F.lit(True)
+    for name in STATION_FIELDS:
+        if name in DOUBLE_FIELDS or name in INT_FIELDS:
+            numbers_ok = numbers_ok & (F.col(f"_m_{name}") | F.col(name).isNotNull())
+    error = (F.when(F.col("_null"), F.lit("null_value"))
+             .when(F.col("_n") != len(STATION_FIELDS), F.lit("field_count"))
+             .when(~numbers_ok, F.lit("bad_number")))
+    flagged = typed.select(*keep, *STATION_FIELDS, error.alias("error"))
     ok = F.col("error").isNull()
-    return staged.select(*keep, *[F.when(ok, _typed_field(F.col("_f"), i, n)).alias(n)
-                                  for i, n in enumerate(STATION_FIELDS)], "error")
+    return flagged.select(*keep, *[F.when(ok, F.col(n)).alias(n) for n in STATION_FIELDS], "error")
 
 
 def valid_station_measurements(messages: DataFrame, keep=("topic", "partition", "offset")) -> DataFrame:
