@@ -94,9 +94,15 @@ QUOTED_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "ignoreLeadingWhiteSp
 
 
 def quoted_fields(text: Column) -> Column:
-    """Fields of a message written with CSV quoting (quotes around commas, doubled inner quotes)."""
+    """Fields of a message written with CSV quoting (quotes around commas, doubled inner quotes).
+
+    Text without a double quote is split directly; only quoted messages go
+    through the CSV parser.
+    """
     parsed = F.from_csv(text, QUOTED_SCHEMA, QUOTED_OPTIONS)
-    return F.array(*[parsed[f"f{i}"] for i in range(len(STATION_FIELDS))])
+    # An empty field is an empty string, as in the plain split.
+    via_csv = F.array(*[F.coalesce(parsed[f"f{i}"], F.lit("")) for i in range(len(STATION_FIELDS))])
+    return F.when(F.instr(text, '"') == 0, comma_fields(text)).otherwise(via_csv)
 
 
 def station_decode_error(value: str | Column = "value", quoted: bool = False) -> tuple[Column, Column]:
