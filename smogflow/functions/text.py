@@ -103,3 +103,15 @@ def csv_field(c: str | Column) -> Column:
     needs_quotes = s.rlike('[,"\\r\\n]') | s.startswith(" ") | s.endswith(" ")
     quoted = F.concat(F.lit('"'), F.replace(s, F.lit('"'), F.lit('""')), F.lit('"'))
     return F.coalesce(F.when(needs_quotes, quoted).otherwise(s), F.lit(""))
+
+
+def plain_number(c: str | Column) -> Column:
+    """A double as decimal text without exponent ('5.0E-4' becomes '0.0005').
+
+    Spark's text form of a double already uses the fewest digits that read
+    back to the same value; only its exponent notation is expanded here.
+    """
+    x = col_of(c)
+    s = x.cast("string")
+    expanded = F.regexp_replace(F.regexp_replace(x.cast("decimal(38,18)").cast("string"), "0+$", ""), r"\.$", ".0")
+    return F.when(s.contains("E"), expanded).otherwise(s)

@@ -81,3 +81,9 @@ def test_encode_then_decode_keeps_texts(spark):
     decoded = decode_station_messages(plain.select(F.encode("t", "UTF-8").alias("value"), F.lit(0).alias("partition"),
                                                    F.lit(0).alias("offset"))).first()
     assert decoded["error"] == "bad_number" and decoded["lon"] is None
+
+
+def test_plain_number(spark):
+    assert _one(spark, text.plain_number(F.col("x")), 0.0005, "x double") == "0.0005"
+    assert _one(spark, text.plain_number(F.col("x")), 49.1399, "x double") == "49.1399"
+    assert _one(spark, text.plain_number(F.col("x")), -4.4207, "x double") == "-4.4207"
