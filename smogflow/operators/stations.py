@@ -172,17 +172,20 @@ def _tuple_changed(cols, w) -> F.Column:
     return F.when(F.lag(F.lit(1)).over(w).isNull() | ~same, 1).otherwise(0)
 
 
-def station_attribute_history(readings: DataFrame) -> DataFrame:
+def station_attribute_history(readings: DataFrame, lines_per_block: int = 100_000) -> DataFrame:
     """Versioned history of each station's descriptive attributes (one row per unbroken version).
 
-    Runs of equal attributes are found first inside each (station, file), a
-    bounded unit, then the much smaller run table is ordered per station.
+    Runs of equal attributes are found first inside blocks of at most
+    ``lines_per_block`` consecutive line numbers of one (station, file), so no
+    window group grows with a hot station or a large file; the much smaller
+    run table is then ordered per station, merging equal neighbouring runs.
     """
-    rows = readings.select("code_station", *VERSION_ORDER, *ATTRIBUTES)
-    w_file = Window.partitionBy("code_station", "day", "source_file").orderBy("line_no")
+    rows = readings.select("code_station", *VERSION_ORDER, *ATTRIBUTES,
+                           F.floor(F.col("line_no") / lines_per_block).alias("_block"))
+    w_file = Window.partitionBy("code_station", "day", "source_file", "_block").orderBy("line_no")
     runs = (rows.withColumn("_new", _tuple_changed(ATTRIBUTES, w_file))
             .withColumn("_run", F.sum("_new").over(w_file.rowsBetween(Window.unboundedPreceding, 0)))
-            .groupBy("code_station", "day", "source_file", "_run")
+            .groupBy("code_station", "day", "source_file", "_block", "_run")
             .agg(F.min("line_no").alias("line_no"), F.count(F.lit(1)).alias("rows"),
                  *[F.first(c, ignorenulls=False).alias(c) for c in ATTRIBUTES]))
     w_station = Window.partitionBy("code_station").orderBy(*VERSION_ORDER)
