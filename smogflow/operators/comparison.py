@@ -96,3 +96,63 @@ def station_vs_model_comparison(readings: DataFrame, responses: DataFrame, point
 def run_station_vs_model_comparison(spark: SparkSession, root: str) -> DataFrame:
     return station_vs_model_comparison(station_readings(spark, root), api_responses(spark, root),
                                        monitoring_points(spark, root))
+
+
+# Reference SQL (DuckDB) for tests: the nearest point by brute force over all points.
+STATION_VS_MODEL_COMPARISON_SQL = """
+WITH p AS (
+  SELECT *, upper(trim(nom_poll)) AS poll,
+    try_strptime(substr(date_debut, 1, 19), '%Y-%m-%dT%H:%M:%S')
+      - to_minutes(CAST((CASE WHEN substr(date_debut, 20, 1) = '-' THEN -1 ELSE 1 END)
+          * (TRY_CAST(substr(date_debut, 21, 2) AS INTEGER) * 60 + TRY_CAST(substr(date_debut, 24, 2) AS INTEGER)) AS BIGINT))
+      AS period_start
+  FROM station_readings
+  WHERE regexp_full_match(date_debut, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[+-][0-9]{2}:[0-9]{2}')
+), v AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY code_station, poll, period_start
+                                 ORDER BY day DESC, source_file DESC, line_no DESC) AS rn
+    FROM p WHERE period_start IS NOT NULL) WHERE rn = 1
+), s AS (
+  SELECT code_station, poll, period_start, TRY_CAST(trim(valeur) AS DOUBLE) AS station_value,
+         TRY_CAST(trim(string_split(geo_point_2d, ',')[1]) AS DOUBLE) AS lon,
+         TRY_CAST(trim(string_split(geo_point_2d, ',')[2]) AS DOUBLE) AS lat
+  FROM v
+  WHERE trim(statut_valid) = '1'
+    AND regexp_full_match(trim(valeur), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+    AND poll IN ('NO2', 'O3', 'PM10', 'PM2.5', 'SO2')
+    AND minute(period_start) = 0 AND second(period_start) = 0
+    AND len(string_split(geo_point_2d, ',')) = 2
+    AND regexp_full_match(trim(string_split(geo_point_2d, ',')[1]), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+    AND regexp_full_match(trim(string_split(geo_point_2d, ',')[2]), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+), d AS (
+  SELECT s.lon, s.lat, m.location_id,
+         2 * 6371.0 * asin(sqrt(least(1.0, pow(sin(radians(m.lat - s.lat) / 2), 2)
+           + cos(radians(s.lat)) * cos(radians(m.lat)) * pow(sin(radians(m.lon - s.lon) / 2), 2)))) AS distance_km
+  FROM (SELECT DISTINCT lon, lat FROM s) s, monitoring_points m
+), n AS (
+  SELECT lon, lat, arg_min(location_id, (distance_km, location_id)) AS location_id, min(distance_km) AS distance_km
+  FROM d GROUP BY lon, lat
+), api AS (
+  SELECT * FROM (
+    SELECT r.location_id, TRY_CAST(json_extract_string(el.value, '$.dt') AS BIGINT) AS dt, r.fetched_at, r.response_id,
+           CAST(el.key AS INTEGER) AS pos,
+           TRY_CAST(json_extract_string(el.value, '$.components.no2') AS DOUBLE) AS no2,
+           TRY_CAST(json_extract_string(el.value, '$.components.o3') AS DOUBLE) AS o3,
+           TRY_CAST(json_extract_string(el.value, '$.components.pm10') AS DOUBLE) AS pm10,
+           TRY_CAST(json_extract_string(el.value, '$.components.pm2_5') AS DOUBLE) AS pm2_5,
+           TRY_CAST(json_extract_string(el.value, '$.components.so2') AS DOUBLE) AS so2
+    FROM api_responses r, json_each(json_extract(r.body, '$.list')) el
+    WHERE r.http_status = 200 AND r.body IS NOT NULL AND json_valid(r.body) AND json_type(r.body) = 'OBJECT'
+      AND json_type(r.body, '$.list') = 'ARRAY')
+  WHERE dt IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY location_id, dt ORDER BY fetched_at DESC, response_id DESC, pos DESC) = 1
+)
+SELECT s.code_station, s.poll AS nom_poll, s.period_start, n.location_id, n.distance_km, s.station_value,
+       CASE s.poll WHEN 'NO2' THEN api.no2 WHEN 'O3' THEN api.o3 WHEN 'PM10' THEN api.pm10
+                   WHEN 'PM2.5' THEN api.pm2_5 WHEN 'SO2' THEN api.so2 END AS model_value
+FROM s JOIN n ON s.lon = n.lon AND s.lat = n.lat
+JOIN api ON api.location_id = n.location_id AND api.dt = epoch(s.period_start)
+WHERE (CASE s.poll WHEN 'NO2' THEN api.no2 WHEN 'O3' THEN api.o3 WHEN 'PM10' THEN api.pm10
+                   WHEN 'PM2.5' THEN api.pm2_5 WHEN 'SO2' THEN api.so2 END) IS NOT NULL
+"""

@@ -35,3 +35,8 @@ CASES = [
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__[4:] for c in CASES])
 def test_query_matches_sql(spark, tables_dir, duck, query, sql):
     assert_same_rows(query(spark, tables_dir), duck, sql)
+
+
+def test_station_vs_model_matches_sql(spark, tables_dir, duck):
+    from smogflow.operators import comparison as C
+    assert_same_rows(C.run_station_vs_model_comparison(spark, tables_dir), duck, C.STATION_VS_MODEL_COMPARISON_SQL)
