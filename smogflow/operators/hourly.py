@@ -126,6 +126,18 @@ def search_document_ids(responses: DataFrame) -> DataFrame:
                                             hourly_document_id().alias("doc_id"))
 
 
+def hourly_aqi_distribution(responses: DataFrame) -> DataFrame:
+    """Per location and UTC month: hours with an index and the share of hours in each class 1 to 5.
+
+    Uses the resolved reading per location and hour, so overlapping snapshots
+    count once. Classes are listed explicitly, so the pivot needs no extra job.
+    """
+    latest = latest_readings(responses).where(F.col("aqi").isNotNull())
+    month = F.date_format(epoch_to_utc_ntz("dt"), "yyyy-MM")
+    shares = [(F.count(F.when(F.col("aqi") == k, True)) / F.count(F.lit(1))).alias(f"share_aqi_{k}") for k in range(1, 6)]
+    return latest.groupBy("location_id", month.alias("month")).agg(F.count(F.lit(1)).alias("hours"), *shares)
+
+
 # --------------------------------------------------------------------------
 # Query entry points
 
@@ -166,6 +178,10 @@ def run_epoch_utc_string(spark: SparkSession, root: str) -> DataFrame:
     return epoch_utc_strings(api_responses(spark, root))
 
 
+def run_hourly_aqi_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return hourly_aqi_distribution(api_responses(spark, root))
+
+
 def run_search_document_ids(spark: SparkSession, root: str) -> DataFrame:
     return search_document_ids(api_responses(spark, root))
 
@@ -277,3 +293,16 @@ SELECT component, first_position,
        CAST(row_number() OVER (ORDER BY first_position, component) - 1 AS INTEGER) AS ordinal, elements
 FROM g
 """
+
+HOURLY_AQI_DISTRIBUTION_SQL = HOURLY_READINGS_SQL + """
+, latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY location_id, dt ORDER BY fetched_at DESC, response_id DESC, pos DESC) AS rn
+    FROM readings WHERE dt IS NOT NULL) WHERE rn = 1 AND aqi IS NOT NULL
+)
+SELECT location_id, strftime(make_timestamp(dt * 1000000), '%Y-%m') AS month, count(*) AS hours,
+       avg(CASE WHEN aqi = 1 THEN 1 ELSE 0 END) AS share_aqi_1, avg(CASE WHEN aqi = 2 THEN 1 ELSE 0 END) AS share_aqi_2,
+       avg(CASE WHEN aqi = 3 THEN 1 ELSE 0 END) AS share_aqi_3, avg(CASE WHEN aqi = 4 THEN 1 ELSE 0 END) AS share_aqi_4,
+       avg(CASE WHEN aqi = 5 THEN 1 ELSE 0 END) AS share_aqi_5
+FROM latest GROUP BY ALL
+"""

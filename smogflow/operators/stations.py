@@ -324,6 +324,21 @@ def approx_pollutant_quantiles(readings: DataFrame, accuracy: int = 10000) -> Da
             .select("nom_poll", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")))
 
 
+def station_network_daily_summary(readings: DataFrame) -> DataFrame:
+    """Per run day: active stations, lines, pollutants, and the shares of validated and numeric lines.
+
+    A daily health view of the exports: a drop in stations or in the
+    validated share flags a problem with that day's files.
+    """
+    validated = F.when(is_validated("statut_valid"), 1).otherwise(0)
+    numeric = F.when(F.coalesce(stripped("valeur").rlike(DECIMAL_PATTERN), F.lit(False)), 1).otherwise(0)
+    return (readings.groupBy("day")
+            .agg(F.count_distinct("code_station").alias("stations"), F.count(F.lit(1)).alias("lines"),
+                 F.count_distinct(normalized_pollutant("nom_poll")).alias("pollutants"),
+                 (F.sum(validated) / F.count(F.lit(1))).alias("validated_share"),
+                 (F.sum(numeric) / F.count(F.lit(1))).alias("numeric_share")))
+
+
 # --------------------------------------------------------------------------
 # Query entry points: (spark, tables root) -> DataFrame
 
@@ -392,6 +407,10 @@ def run_approx_pollutant_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return approx_pollutant_quantiles(station_readings(spark, root))
 
 
+def run_station_network_daily_summary(spark: SparkSession, root: str) -> DataFrame:
+    return station_network_daily_summary(station_readings(spark, root))
+
+
 def run_sql_view_query(spark: SparkSession, root: str, view: str = "station_readings",
                        predicate: str | None = None) -> DataFrame:
     """Expose station_readings as a view and run the optional predicate on it."""
@@ -597,3 +616,11 @@ WITH r AS (
 )
 SELECT day, reason, count(*) AS lines FROM r WHERE reason IS NOT NULL GROUP BY ALL
 """
+
+STATION_NETWORK_DAILY_SUMMARY_SQL = f"""
+SELECT day, count(DISTINCT code_station) AS stations, count(*) AS lines,
+       count(DISTINCT upper(trim(nom_poll))) AS pollutants,
+       avg(CASE WHEN trim(statut_valid) = '1' THEN 1 ELSE 0 END) AS validated_share,
+       avg(CASE WHEN regexp_full_match(trim(valeur), '{DECIMAL_SQL_PATTERN}') THEN 1 ELSE 0 END) AS numeric_share
+FROM station_readings GROUP BY day
+"""

@@ -40,3 +40,7 @@ def test_query_matches_sql(spark, tables_dir, duck, query, sql):
 def test_station_vs_model_matches_sql(spark, tables_dir, duck):
     from smogflow.operators import comparison as C
     assert_same_rows(C.run_station_vs_model_comparison(spark, tables_dir), duck, C.STATION_VS_MODEL_COMPARISON_SQL)
+
+
+def test_aqi_distribution_matches_sql(spark, tables_dir, duck):
+    assert_same_rows(H.run_hourly_aqi_distribution(spark, tables_dir), duck, H.HOURLY_AQI_DISTRIBUTION_SQL)

@@ -33,3 +33,7 @@ def test_station_query_matches_sql(spark, tables_dir, duck, query, sql):
 def test_quarantine_report_matches_sql(spark, tables_dir, duck):
     from smogflow.plans.station_jobs import run_station_quarantine_report
     assert_same_rows(run_station_quarantine_report(spark, tables_dir), duck, S.STATION_QUARANTINE_REPORT_SQL)
+
+
+def test_network_daily_summary_matches_sql(spark, tables_dir, duck):
+    assert_same_rows(S.run_station_network_daily_summary(spark, tables_dir), duck, S.STATION_NETWORK_DAILY_SUMMARY_SQL)
