@@ -71,7 +71,10 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 
 
 def ensure_session_defaults(spark: SparkSession) -> None:
-    """Apply the settings that change results (time zone, typed partitions)."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    """Keep partition values such as run days as text when folders are discovered.
+
+    Every other result is independent of session settings: dates and times
+    are computed on UTC wall-clock values and day writes name their overwrite
+    mode explicitly.
+    """
     spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")

@@ -27,7 +27,8 @@ def data_dir(scale: str = "sf0.01") -> str:
 def spark():
     checkpoints = tempfile.mkdtemp(prefix="smogflow-test-")
     session = build_session("local[4]", app_name="smogflow-tests", shuffle_partitions=4,
-                            extra={"spark.checkpoint.dir": checkpoints})
+                            extra={"spark.checkpoint.dir": checkpoints,
+                                   "spark.sql.session.timeZone": os.environ.get("SMOGFLOW_TEST_TIME_ZONE", "UTC")})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
