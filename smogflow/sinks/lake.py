@@ -39,11 +39,32 @@ def replace_days(df: DataFrame, root: str, days: list[str] | None = None, day_co
          .option("maxRecordsPerFile", max_records_per_file)
          .partitionBy(day_col).parquet(root))
     empty_schema = T.StructType([f for f in df.schema.fields if f.name != day_col])
-    for d in sorted(set(days) - set(present)):
+    emptied = set(days) - set(present)
+    if emptied:
+        # Only days that already have a folder need clearing.
+        existing = existing_days(spark, root, day_col)
+        if existing is not None:
+            emptied &= existing
+    for d in sorted(emptied):
         spark.createDataFrame([], empty_schema).write.mode("overwrite").parquet(day_path(root, d, day_col))
     return days
 
 
+def existing_days(spark: SparkSession, root: str, day_col: str = "day") -> set[str] | None:
+    """Day values with a folder under ``root`` (one directory listing), or None when it cannot list."""
+    try:
+        jvm = spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(root)
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(path):
+            return set()
+        prefix = f"{day_col}="
+        return {st.getPath().getName()[len(prefix):] for st in fs.listStatus(path)
+                if st.isDirectory() and st.getPath().getName().startswith(prefix)}
+    except Exception:  # a session without JVM access: clear every listed day instead
+        return None
+
+
 def write_day(df: DataFrame, root: str, day: str, day_col: str = "day") -> None:
     """Replace one day folder with ``df`` (which has no day column), even when ``df`` is empty."""
     df.write.mode("overwrite").parquet(day_path(root, day, day_col))
