@@ -56,6 +56,22 @@ def latest_readings(responses: DataFrame) -> DataFrame:
                     "snapshots"))
 
 
+def merge_latest_snapshot(current: DataFrame | None, day_responses: DataFrame) -> DataFrame:
+    """Merge one run day's responses into the keyed table of ``hourly_latest_snapshot``.
+
+    Per (location_id, dt) the later fetch (fetched_at, then response_id) wins
+    and ``snapshots`` adds up; merging days one by one equals resolving all at once.
+    """
+    new = hourly_latest_snapshot(day_responses)
+    if current is None:
+        return new
+    both = current.unionByName(new)
+    latest = F.max(F.struct("fetched_at", "response_id", "aqi", *COMPONENTS)).alias("v")
+    return (both.groupBy("location_id", "dt").agg(latest, F.sum("snapshots").alias("snapshots"))
+            .select("location_id", "dt", "v.response_id", "v.fetched_at", "v.aqi", *[F.col(f"v.{c}").alias(c) for c in COMPONENTS],
+                    "snapshots"))
+
+
 def hourly_latest_snapshot(responses: DataFrame) -> DataFrame:
     return latest_readings(responses).select("location_id", "dt", "response_id", "fetched_at", "aqi",
                                              *COMPONENTS, "snapshots")

@@ -75,6 +75,24 @@ def station_latest_revision(readings: DataFrame) -> DataFrame:
                     *VERSION_ORDER, "versions")
 
 
+def merge_latest_revision(current: DataFrame | None, day_readings: DataFrame) -> DataFrame:
+    """Merge one run day's lines into the current-state table of ``station_latest_revision``.
+
+    Per key the newer version (greatest day, source_file, line_no) replaces
+    the older, and ``versions`` adds up. Merging the same day twice would
+    count its lines twice, so callers merge each day once; merging days one
+    by one gives the same table as resolving all days at once.
+    """
+    new = station_latest_revision(day_readings)
+    if current is None:
+        return new
+    both = current.unionByName(new)
+    latest = F.max(F.struct(*VERSION_ORDER, "valeur", "statut_valid")).alias("v")
+    return (both.groupBy(*PERIOD_KEY).agg(latest, F.sum("versions").alias("versions"))
+            .select(*PERIOD_KEY, "v.valeur", "v.statut_valid", *[F.col(f"v.{c}").alias(c) for c in VERSION_ORDER],
+                    "versions"))
+
+
 def station_revision_log(readings: DataFrame) -> DataFrame:
     """Republications that changed a measurement's value or validation status."""
     p = periods(readings).select(*PERIOD_KEY, *VERSION_ORDER,
