@@ -132,7 +132,11 @@ def lake_mirror(spark: SparkSession, source_root: str, mirror_root: str, days: l
     """
     results = []
     try:
-        data = spark.read.schema(schema).parquet(source_root).where(F.col(day_col).isin(*days))
+        if existing_days(spark, source_root, day_col) == set():
+            # Nothing was written for these days: the mirror's days end empty too.
+            data = spark.createDataFrame([], schema)
+        else:
+            data = spark.read.schema(schema).parquet(source_root).where(F.col(day_col).isin(*days))
         replace_days(data, mirror_root, days, day_col)
         results = [(d, "copied", None) for d in days]
     except Exception as exc:  # report, do not swallow: the caller sees the failure rows
