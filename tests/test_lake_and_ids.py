@@ -89,3 +89,23 @@ def test_day_by_day_merges_equal_all_at_once(spark, tables_dir):
         current = hourly.merge_latest_snapshot(current, responses.where(F.col("day") == d)).checkpoint()
     want = hourly.hourly_latest_snapshot(responses.where(F.col("day").isin(*rdays)))
     assert current.exceptAll(want).count() == 0 and want.exceptAll(current).count() == 0
+
+
+def test_csv_columns_bind_by_header_name(spark):
+    import os
+    from smogflow.sources.csv_files import read_station_csv
+    from smogflow.session import checkpoint_dir
+    root = f"{checkpoint_dir(spark)}/csv-{uuid.uuid4().hex[:8]}"
+    # Two made-up export files whose headers order the columns differently; one has an extra column.
+    os.makedirs(f"{root}/day=20250301")
+    os.makedirs(f"{root}/day=20250302")
+    with open(f"{root}/day=20250301/a.csv", "w", encoding="utf-8") as f:
+        f.write('code_station;nom_poll;valeur\nFR1;NO2; 1,5\nFR2;"O;3";\n')
+    with open(f"{root}/day=20250302/b.csv", "w", encoding="utf-8") as f:
+        f.write("valeur;code_station;extra;nom_poll\n7;FR3;x;SO2\n")
+    got = {(r.source_file, r.line_no): r for r in read_station_csv(spark, root).collect()}
+    assert (got[("a.csv", 1)].code_station, got[("a.csv", 1)].valeur) == ("FR1", " 1,5")
+    assert got[("a.csv", 2)].nom_poll == "O;3" and got[("a.csv", 2)].valeur is None
+    b = got[("b.csv", 1)]
+    assert (b.code_station, b.nom_poll, b.valeur, b.extra, b.day) == ("FR3", "SO2", "7", "x", "20250302")
+    assert b.geo_point_2d is None
