@@ -47,9 +47,15 @@ def parse_body(body: str | Column = "body") -> Column:
 
 
 def component_value(components: Column, key: str) -> Column:
-    """Value of ``key`` in a components map; the last occurrence wins, missing gives null."""
+    """Value of ``key`` in a components map; the last occurrence wins, missing gives null.
+
+    Maps without repeated keys (almost all) use a direct lookup; only a map
+    with a repeated key scans its entries for the last occurrence.
+    """
     matches = F.filter(F.map_entries(components), lambda e: e["key"] == F.lit(key))
-    return F.try_element_at(matches, F.lit(-1))["value"]
+    last = F.try_element_at(matches, F.lit(-1))["value"]
+    unique = F.size(F.array_distinct(F.map_keys(components))) == F.size(components)
+    return F.when(unique, F.try_element_at(components, F.lit(key))).otherwise(last)
 
 
 def dedup_entries(components: Column) -> Column:
