@@ -161,7 +161,7 @@ def near_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
              .select("b", "p.part", "p.mask", F.explode("p.flips").alias("flip"))
              .select("b", "part", F.col("b").bitwiseAND(F.col("mask")).bitwiseXOR(F.col("flip")).alias("value")))
     close = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
-    return (left.join(right, (left.part == right.part) & (left.value == right.value) & (F.col("a") < F.col("b")) & close)
+    return (left.join(right.hint("merge"), (left.part == right.part) & (left.value == right.value) & (F.col("a") < F.col("b")) & close)
             .select("a", "b").distinct())
 
 
