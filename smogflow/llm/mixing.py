@@ -62,7 +62,7 @@ def with_running_total(rows: DataFrame, part: str, order: list[str], value: str,
                  Window.partitionBy("source_no").orderBy(part).rowsBetween(*earlier)), F.lit(0)).alias("parts_before")))
     inside = F.coalesce(F.sum(value).over(
         Window.partitionBy("source_no", part).orderBy(*order).rowsBetween(*earlier)), F.lit(0))
-    return (rows.withColumn("rows_before", inside).join(parts, ["source_no", part])
+    return (rows.withColumn("rows_before", inside).join(parts.hint("merge"), ["source_no", part])
             .withColumn(name, F.col("parts_before") + F.col("rows_before")).drop("rows_before", "parts_before", part))
 
 
@@ -83,7 +83,10 @@ def schedule(targets: DataFrame, block_words: int) -> DataFrame:
               .where("slots > 0"))
     # The points of a source are the numbers from first to first + slots; reversing a number's
     # binary digits gives the slot at which the van der Corput sequence reaches it.
-    pieces = places.selectExpr("*", f"explode(sequence(0, slots - 1, {SLOTS_PER_ROW})) piece").repartition("source_no", "piece")
+    # A stated number of partitions stays as it is, while Spark would merge the few small rows into one task.
+    tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = (places.selectExpr("*", f"explode(sequence(0, slots - 1, {SLOTS_PER_ROW})) piece")
+              .repartition(tasks, "source_no", "piece"))
     slots = (pieces.selectExpr("*", f"explode(sequence(first + piece, first + least(piece + {SLOTS_PER_ROW}, slots) - 1)) point")
              .selectExpr("*", "cast(conv(rpad(reverse(bin(point)), digits, '0'), 2, 10) as long) slot", "1L one")
              .selectExpr("*", "shiftright(slot, digits div 2) part")
@@ -113,7 +116,8 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float = 1.
     blocks = placed.selectExpr(
         "source_no", "doc_id", "size", "begin",
         f"explode_outer(if(size > 0, sequence(begin div {block_words}, (begin + size - 1) div {block_words}), null)) block")
-    pieces = blocks.join(schedule(targets, block_words), ["source_no", "block"], "left").selectExpr(
+    # The schedule is made from one row for each source, so Spark would take it for small enough to broadcast.
+    pieces = blocks.join(schedule(targets, block_words).hint("merge"), ["source_no", "block"], "left").selectExpr(
         "slot", "source_no", "doc_id", "size", "begin",
         f"if(slot is null, null, greatest(0, block * {block_words} - begin)) from_word",
         f"if(slot is null, null, least(size, block * {block_words} + block_words - begin)) to_word")
