@@ -105,8 +105,8 @@ class Matcher:
 
 
 def parent(path: str) -> str:
-    """SQL for the directory of a path; '' for the top."""
-    return f"if(instr({path}, '/') > 0, regexp_replace({path}, '/[^/]*$', ''), '')"
+    """SQL for the directory of a path; '' for the top, null for a null path."""
+    return f"regexp_replace({path}, '(?:^|/)[^/]*$', '')"
 
 
 def scan_licences(files: DataFrame, least: float = 0.75) -> DataFrame:
