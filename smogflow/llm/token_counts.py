@@ -15,7 +15,7 @@ from functools import lru_cache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smogflow.llm.common import map_texts
+from smogflow.llm.common import map_texts, stored
 from smogflow.session import new_work_dir
 from smogflow.sources.tables import read_table
 
@@ -89,8 +89,10 @@ def with_token_counts(docs: DataFrame, tokenizer: str, cache: str, by_word: bool
     misses = texts.join(counts(), "digest", "left_anti").dropDuplicates(["digest"])
     encoded = map_texts(misses, ["digest"], "text", lambda ts: [(n,) for n in count_tokens(ts, tokenizer, by_word)], "n_tokens long")
     encoded.select(F.lit(version).alias("tokenizer"), "digest", "n_tokens").write.mode("append").parquet(cache)
-    # Runs that met the same new text at the same time each stored its count.
-    return digests.join(counts().groupBy("digest").agg(F.max("n_tokens").alias("n_tokens")), "digest").select(
+    # Runs that met the same new text at the same time each stored its count. The single counts are
+    # written, because a join of two plain tables can split the rows of a text with very many copies.
+    single = stored(counts().groupBy("digest").agg(F.max("n_tokens").alias("n_tokens")), "single-counts")
+    return digests.join(single, "digest").select(
         "doc_id", "n_bytes", "n_tokens")
 
 
