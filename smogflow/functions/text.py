@@ -16,12 +16,12 @@ MISSING_MARKERS = ("", "nan", "NaN")
 # A decimal number: optional sign, digits with an optional '.' fraction (or a
 # bare fraction), optional exponent. Decimal commas and words such as
 # 'Infinity' do not match.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # An integer: optional sign and digits; leading zeros are allowed.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
-DIGITS_PATTERN = r"^[0-9]+$"
+DIGITS_PATTERN = r"^[0-9]+\z"
 
 
 def col_of(c: str | Column) -> Column:
@@ -106,12 +106,12 @@ def csv_field(c: str | Column) -> Column:
 
 
 def plain_number(c: str | Column) -> Column:
-    """A double as decimal text without exponent ('5.0E-4' becomes '0.0005').
+    """A double as decimal text without exponent ('5.0E-4' becomes '0.0005', 45.0 becomes '45').
 
     Spark's text form of a double already uses the fewest digits that read
     back to the same value; only its exponent notation is expanded here.
     """
     x = col_of(c)
     s = x.cast("string")
-    expanded = F.regexp_replace(F.regexp_replace(x.cast("decimal(38,18)").cast("string"), "0+$", ""), r"\.$", ".0")
-    return F.when(s.contains("E"), expanded).otherwise(s)
+    expanded = F.regexp_replace(F.regexp_replace(x.cast("decimal(38,18)").cast("string"), "0+$", ""), r"\.$", "")
+    return F.regexp_replace(F.when(s.contains("E"), expanded).otherwise(s), r"\.0$", "")

@@ -12,8 +12,12 @@ from pyspark.sql import functions as F
 from smogflow.functions.text import col_of
 
 # ISO-8601 local time with a numeric offset, as the station exports write it.
-OFFSET_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[+-][0-9]{2}:[0-9]{2}$"
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+OFFSET_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[+-][0-9]{2}:[0-9]{2}\z"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+
+
+# Epoch seconds of the years 1 to 9999, the range that timestamps and their texts can hold.
+FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
 
 
 def _epoch_ntz() -> Column:
@@ -21,8 +25,9 @@ def _epoch_ntz() -> Column:
 
 
 def epoch_to_utc_ntz(seconds: str | Column) -> Column:
-    """Epoch seconds (integral) as a UTC wall-clock TIMESTAMP_NTZ."""
-    return F.timestamp_add("SECOND", col_of(seconds).cast("long"), _epoch_ntz())
+    """Epoch seconds (integral) as a UTC wall-clock TIMESTAMP_NTZ; null outside the years 1 to 9999."""
+    whole = col_of(seconds).try_cast("long")
+    return F.timestamp_add("SECOND", F.when(whole.between(FIRST_SECOND, LAST_SECOND), whole), _epoch_ntz())
 
 
 def epoch_micros_to_utc_ntz(micros: Column) -> Column:

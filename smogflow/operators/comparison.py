@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogflow.functions.text import DECIMAL_PATTERN, decimal_value, stripped
 from smogflow.functions.time import utc_ntz_to_epoch
 from smogflow.operators.hourly import latest_readings
 from smogflow.operators.stations import counted_periods
+from smogflow.session import new_work_dir
 from smogflow.sources.tables import api_responses, monitoring_points, station_readings
 
 EARTH_RADIUS_KM = 6371.0
@@ -18,53 +19,48 @@ EARTH_RADIUS_KM = 6371.0
 # Station pollutant names and the API component that models them.
 POLLUTANT_COMPONENTS = {"NO2": "no2", "O3": "o3", "PM10": "pm10", "PM2.5": "pm2_5", "SO2": "so2"}
 
-# Largest monitoring-point table shipped to every task for the nearest-point search.
-MAX_POINTS = 2_000_000
+# Widths in degrees of the grid cells searched in turn; the last covers the globe.
+CELL_DEGREES = (1, 10, 60, 180)
 
 
-def haversine_km(lat1, lon1, lat2, lon2):
-    """Great-circle distance on a 6371 km sphere (numpy arrays, degrees)."""
-    p1, p2 = np.radians(lat1), np.radians(lat2)
-    dp, dl = p2 - p1, np.radians(lon2) - np.radians(lon1)
-    a = np.sin(dp / 2) ** 2 + np.cos(p1) * np.cos(p2) * np.sin(dl / 2) ** 2
-    return 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(np.clip(a, 0.0, 1.0)))
+def haversine_km(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:
+    """Great-circle distance on a 6371 km sphere between two columns' points in degrees."""
+    return F.expr(f"""{2 * EARTH_RADIUS_KM} * asin(sqrt(least(1.0, pow(sin(radians({lat2} - {lat1}) / 2), 2)
+        + cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lon2} - {lon1}) / 2), 2))))""")
 
 
 def nearest_points(locations: DataFrame, points: DataFrame) -> DataFrame:
     """For each distinct (lon, lat) in ``locations``, the nearest monitoring point.
 
-    The monitoring-point table has a fixed size that does not grow with the
-    measurements; its row count is checked before it is broadcast to the tasks,
-    which scan it with vectorised numpy. Ties go to the smaller location_id.
+    Locations meet the points of their own and the neighbouring grid cells. If
+    the nearest of them is closer than any point outside these cells can be, it
+    is final; the other locations go on to wider cells. Ties go to the smaller
+    location_id. Without points there are no rows.
     """
-    spark = locations.sparkSession
-    n = points.count()
-    if n > MAX_POINTS:
-        raise ValueError(f"{n} monitoring points exceed the broadcast bound of {MAX_POINTS}")
-    pts = points.select("location_id", "lat", "lon").orderBy("location_id").toPandas()
-    shared = spark.sparkContext.broadcast((pts["location_id"].to_numpy(np.int64),
-                                           pts["lat"].to_numpy(np.float64), pts["lon"].to_numpy(np.float64)))
-    chunk = max(1, 4_000_000 // max(n, 1))
-
-    def nearest(batches):
-        ids, plat, plon = shared.value
-        for pdf in batches:
-            out_id = np.empty(len(pdf), dtype=np.int64)
-            out_d = np.empty(len(pdf), dtype=np.float64)
-            lat = pdf["lat"].to_numpy(np.float64)
-            lon = pdf["lon"].to_numpy(np.float64)
-            for s in range(0, len(pdf), chunk):
-                d = haversine_km(lat[s:s + chunk, None], lon[s:s + chunk, None], plat[None, :], plon[None, :])
-                k = np.argmin(d, axis=1)
-                out_id[s:s + chunk] = ids[k]
-                out_d[s:s + chunk] = d[np.arange(len(k)), k]
-            yield pd.DataFrame({"lon": lon, "lat": lat, "location_id": out_id, "distance_km": out_d})
-
-    if n == 0:
-        return locations.select("lon", "lat").where(F.lit(False)).select(
-            "lon", "lat", F.lit(None).cast("long").alias("location_id"), F.lit(None).cast("double").alias("distance_km"))
-    distinct = locations.select("lon", "lat").distinct()
-    return distinct.mapInPandas(nearest, "lon double, lat double, location_id long, distance_km double")
+    spark, work = locations.sparkSession, new_work_dir(locations.sparkSession, "nearest")
+    locations.select("lon", "lat").distinct().write.parquet(f"{work}/start")
+    left, found = spark.read.parquet(f"{work}/start"), []
+    for width in CELL_DEGREES:
+        around = F.expr("explode(array(-1, 0, 1))")
+        row, column = f"int(floor((lat + 90) / {width}))", f"int(floor((lon + 180) / {width}))"
+        cells = (points.select("location_id", F.col("lat").alias("point_lat"), F.col("lon").alias("point_lon"),
+                               F.expr(row).alias("row"), F.expr(column).alias("column"))
+                 .withColumn("up", around).withColumn("right", around)
+                 .selectExpr("location_id", "point_lat", "point_lon", "row + up row", f"pmod(column + right, {360 // width}) column"))
+        near = F.min(F.struct(haversine_km("lat", "lon", "point_lat", "point_lon").alias("distance_km"), "location_id"))
+        # The closest that a point outside these cells can be: one cell's width along either axis.
+        reach = F.lit(float("inf")) if width == CELL_DEGREES[-1] else F.expr(
+            f"{EARTH_RADIUS_KM} * asin(sin(radians({width})) * cos(radians(lat)))")
+        (left.withColumn("row", F.expr(row)).withColumn("column", F.expr(f"pmod({column}, {360 // width})"))
+         .join(cells, ["row", "column"], "left").groupBy("lon", "lat").agg(near.alias("near"))
+         .select("lon", "lat", "near.location_id", "near.distance_km")
+         .withColumn("final", F.coalesce(F.col("distance_km") <= reach, F.lit(False))).write.parquet(f"{work}/{width}"))
+        searched = spark.read.parquet(f"{work}/{width}")
+        found.append(searched.where("final").drop("final"))
+        left = searched.where("not final").select("lon", "lat")
+        if left.isEmpty():
+            break
+    return reduce(DataFrame.unionByName, found)
 
 
 def station_vs_model_comparison(readings: DataFrame, responses: DataFrame, points: DataFrame) -> DataFrame:

@@ -13,16 +13,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogflow.functions.text import DECIMAL_PATTERN, MISSING_MARKERS, comma_fields, decimal_value, stripped, utf8_text
-from smogflow.functions.time import day_key, epoch_micros_to_utc_ntz, utc_date_string
+from smogflow.functions.time import FIRST_SECOND, LAST_SECOND, day_key, epoch_micros_to_utc_ntz, utc_date_string
 from smogflow.sources.tables import device_messages
 
 MEASURES = ["temp", "humd", "pres"]
 
 
 def event_micros(text: Column) -> Column:
-    """Epoch seconds with a fraction, as whole microseconds (decimal arithmetic, no float error)."""
+    """Epoch seconds with a fraction, as whole microseconds (decimal arithmetic, no float error).
+
+    Null for texts that are no number and for times outside the years 1 to 9999.
+    """
     s = stripped(text)
-    return F.when(s.rlike(DECIMAL_PATTERN), (s.try_cast("decimal(38,6)") * F.lit(1_000_000)).cast("long"))
+    seconds = F.when(s.rlike(DECIMAL_PATTERN), s.try_cast("decimal(38,6)"))
+    return (F.when(seconds.between(FIRST_SECOND, LAST_SECOND), seconds).cast("decimal(18,6)") * F.lit(1_000_000)).cast("long")
 
 
 def decode_device_messages(messages: DataFrame, keep=("partition", "offset")) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from smogflow.functions.ids import natural_key_id
 from smogflow.functions.time import epoch_to_utc_ntz, epoch_utc_string, utc_date_string
-from smogflow.operators.joins import join_dimension
 from smogflow.sources.responses import (
     COMPONENTS, dedup_entries, parse_body, readings, successful_responses,
 )
@@ -120,7 +119,7 @@ def response_coord_mismatch(responses: DataFrame, points: DataFrame) -> DataFram
     r = successful_responses(responses).select(
         "response_id", "location_id", F.col("doc.coord.lon").alias("body_lon"), F.col("doc.coord.lat").alias("body_lat"))
     p = points.select("location_id", F.col("lat").alias("point_lat"), F.col("lon").alias("point_lon"))
-    j = join_dimension(r, p, "location_id")
+    j = r.join(p, "location_id")
     kind = (F.when(F.col("body_lon").isNull() | F.col("body_lat").isNull(), F.lit("missing"))
             .when((F.col("body_lon") == F.col("point_lat")) & (F.col("body_lat") == F.col("point_lon")), F.lit("swapped"))
             .when((F.col("body_lon") != F.col("point_lon")) | (F.col("body_lat") != F.col("point_lat")), F.lit("other")))

@@ -9,6 +9,8 @@ rows. Days that are not listed are never touched.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,27 +44,27 @@ def replace_days(df: DataFrame, root: str, days: list[str] | None = None, day_co
     emptied = set(days) - set(present)
     if emptied:
         # Only days that already have a folder need clearing.
-        existing = existing_days(spark, root, day_col)
-        if existing is not None:
-            emptied &= existing
+        emptied &= existing_days(spark, root, day_col)
     for d in sorted(emptied):
         spark.createDataFrame([], empty_schema).write.mode("overwrite").parquet(day_path(root, d, day_col))
     return days
 
 
-def existing_days(spark: SparkSession, root: str, day_col: str = "day") -> set[str] | None:
-    """Day values with a folder under ``root`` (one directory listing), or None when it cannot list."""
-    try:
-        jvm = spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(root)
-        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(path):
-            return set()
-        prefix = f"{day_col}="
-        return {st.getPath().getName()[len(prefix):] for st in fs.listStatus(path)
-                if st.isDirectory() and st.getPath().getName().startswith(prefix)}
-    except Exception:  # a session without JVM access: clear every listed day instead
-        return None
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists; any other failure to reach it is raised."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
+def existing_days(spark: SparkSession, root: str, day_col: str = "day") -> set[str]:
+    """Day values with a folder under ``root`` (one directory listing)."""
+    if not path_exists(spark, root):
+        return set()
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    prefix = f"{day_col}="
+    return {st.getPath().getName()[len(prefix):] for st in fs.listStatus(path)
+            if st.isDirectory() and st.getPath().getName().startswith(prefix)}
 
 
 def write_day(df: DataFrame, root: str, day: str, day_col: str = "day") -> None:
@@ -126,19 +128,29 @@ def lake_mirror(spark: SparkSession, source_root: str, mirror_root: str, days: l
                 schema: T.StructType, day_col: str = "day") -> DataFrame:
     """Copy the listed days of a dataset to a second storage root under the same layout.
 
-    Only data files are read (Spark skips marker and metadata files whose names
-    start with '_' or '.'). Returns one row per day with its status; a failed
-    copy is reported as a row with the error text, and the others proceed.
+    Each day is copied by itself, several at a time, so a day that fails
+    doesn't stop the others. Returns one row per day with its status and the
+    error of a failed copy; ``require_copied`` turns failures into an error. A
+    day without a folder ends empty in the mirror.
     """
-    results = []
-    try:
-        if existing_days(spark, source_root, day_col) == set():
-            # Nothing was written for these days: the mirror's days end empty too.
-            data = spark.createDataFrame([], schema)
-        else:
-            data = spark.read.schema(schema).parquet(source_root).where(F.col(day_col).isin(*days))
-        replace_days(data, mirror_root, days, day_col)
-        results = [(d, "copied", None) for d in days]
-    except Exception as exc:  # report, do not swallow: the caller sees the failure rows
-        results = [(d, "failed", str(exc)[:1000]) for d in days]
-    return spark.createDataFrame(results, "day string, status string, error string")
+    fields = T.StructType([f for f in schema.fields if f.name != day_col])
+    present = existing_days(spark, source_root, day_col)
+
+    def copy(day: str) -> tuple[str, str, str | None]:
+        try:
+            rows = (spark.read.schema(fields).parquet(day_path(source_root, day, day_col)) if day in present
+                    else spark.createDataFrame([], fields))
+            write_day(rows, mirror_root, day, day_col)
+            return day, "copied", None
+        except Exception as exc:  # reported as the day's row
+            return day, "failed", str(exc)
+
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        return spark.createDataFrame(list(pool.map(copy, days)), "day string, status string, error string")
+
+
+def require_copied(report: DataFrame) -> None:
+    """Raise if a row of a mirror's report is a failure."""
+    failed = report.where(F.col("status") != "copied").collect()
+    if failed:
+        raise RuntimeError(f"{len(failed)} days were not mirrored, first {failed[0]['day']}: {failed[0]['error']}")

@@ -5,7 +5,7 @@ a keyed store (for example Cassandra through its Spark connector, keyed on
 ``uuid``) and plain files are used the same way; connection settings and
 secrets come from the caller's options and never enter rows.
 
-For file formats, each micro-batch goes to its own ``batch_id=N`` folder
+For file formats, each micro-batch of a stream goes to its own ``batch_id=N`` folder
 written in overwrite mode, so a replayed batch replaces its earlier attempt
 instead of adding copies. Keyed stores upsert on their primary key, which
 gives the same effect with append mode.
@@ -13,6 +13,7 @@ gives the same effect with append mode.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,44 +27,54 @@ class ServingTable:
     format: str = "parquet"
     path: str | None = None
     options: dict = field(default_factory=dict)
+    # With a key, a read gives one row for each key: the greatest by ``version``, then by the other columns.
+    key: tuple[str, ...] = ()
+    version: tuple[str, ...] = ()
 
     @property
     def is_files(self) -> bool:
         return self.format in FILE_FORMATS
 
 
-def write_batch(table: ServingTable, batch: DataFrame, batch_id: int) -> None:
-    """Write one micro-batch; replaying the same batch id overwrites, never duplicates."""
+def write_batch(table: ServingTable, batch: DataFrame, batch_id: int, writer: str = "") -> None:
+    """Write one micro-batch; replaying the same batch of the same writer overwrites, never duplicates.
+
+    ``writer`` is the stream's checkpoint folder, so that a stream with a new
+    checkpoint, whose batches count from 0 again, leaves earlier rows alone.
+    """
     if table.is_files:
+        name = hashlib.sha256(writer.encode()).hexdigest()[:16]
         (batch.write.mode("overwrite").format(table.format).options(**table.options)
-         .save(f"{table.path.rstrip('/')}/batch_id={batch_id}"))
+         .save(f"{table.path.rstrip('/')}/writer=w{name}/batch_id={batch_id}"))
     else:
         batch.write.mode("append").format(table.format).options(**table.options).save()
 
 
 def write_table(table: ServingTable, df: DataFrame) -> None:
     """Store a whole table (for loading a serving table in one go)."""
-    if table.is_files:
-        df.write.mode("overwrite").format(table.format).options(**table.options).save(f"{table.path.rstrip('/')}/batch_id=0")
-    else:
-        df.write.mode("append").format(table.format).options(**table.options).save()
+    write_batch(table, df, 0)
 
 
 def read_table(spark: SparkSession, table: ServingTable, schema=None) -> DataFrame:
-    """Every row of the serving table, without the batch bookkeeping column."""
+    """The serving table's rows, one for each key if it has one, without the bookkeeping columns."""
     reader = spark.read.format(table.format).options(**table.options)
-    if schema is not None and table.is_files:
+    if not table.is_files:
+        return reader.load()
+    if schema is not None:
         reader = reader.schema(schema)
-    if table.is_files:
-        df = reader.load(table.path)
-        return df.drop("batch_id") if "batch_id" in df.columns else df
-    return reader.load()
+    rows = reader.load(table.path).drop("batch_id", "writer")
+    if not table.key:
+        return rows
+    rest = [c for c in rows.columns if c not in table.key]
+    latest = F.max(F.struct(*table.version, *[c for c in rest if c not in table.version]))
+    return rows.groupBy(*table.key).agg(latest.alias("_v")).select(
+        *[F.col(c) if c in table.key else F.col(f"_v.{c}").alias(c) for c in rows.columns])
 
 
 def read_latest_by_key(spark: SparkSession, table: ServingTable, key: list[str]) -> DataFrame:
     """Current rows of an upsert log: per key, the row from the latest batch."""
     df = spark.read.format(table.format).options(**table.options).load(table.path)
-    rest = [c for c in df.columns if c not in key and c != "batch_id"]
+    rest = [c for c in df.columns if c not in key and c not in ("batch_id", "writer")]
     latest = F.max(F.struct(F.col("batch_id").cast("long").alias("_b"), *rest))
     return df.groupBy(*key).agg(latest.alias("_v")).select(*key, *[F.col(f"_v.{c}").alias(c) for c in rest])
 
