@@ -24,9 +24,10 @@ CELL_DEGREES = (1, 10, 60, 180)
 
 
 def haversine_km(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:
-    """Great-circle distance on a 6371 km sphere between two columns' points in degrees."""
-    return F.expr(f"""{2 * EARTH_RADIUS_KM} * asin(sqrt(least(1.0, pow(sin(radians({lat2} - {lat1}) / 2), 2)
-        + cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lon2} - {lon1}) / 2), 2))))""")
+    """Great-circle distance on a 6371 km sphere between two columns' points in degrees; null if one is missing."""
+    half_chord = F.expr(f"""sqrt(pow(sin(radians({lat2} - {lat1}) / 2), 2)
+        + cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lon2} - {lon1}) / 2), 2))""")
+    return 2 * EARTH_RADIUS_KM * F.asin(F.when(half_chord > 1, 1.0).otherwise(half_chord))
 
 
 def nearest_points(locations: DataFrame, points: DataFrame) -> DataFrame:

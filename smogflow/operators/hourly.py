@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from smogflow.functions.ids import natural_key_id
 from smogflow.functions.time import epoch_to_utc_ntz, epoch_utc_string, utc_date_string
+from smogflow.session import new_work_dir
+from smogflow.sinks.lake import replace_days
 from smogflow.sources.responses import (
     COMPONENTS, dedup_entries, parse_body, readings, successful_responses,
 )
@@ -55,19 +57,20 @@ def latest_readings(responses: DataFrame) -> DataFrame:
                     "snapshots"))
 
 
-def merge_latest_snapshot(current: DataFrame | None, day_responses: DataFrame) -> DataFrame:
-    """Merge one run day's responses into the keyed table of ``hourly_latest_snapshot``.
+def merge_latest_snapshot(responses: DataFrame, root: str, days: list[str] | None = None) -> DataFrame:
+    """Merge run days into the table of daily winners at ``root``; returns the current readings.
 
-    Per (location_id, dt) the later fetch (fetched_at, then response_id) wins
-    and ``snapshots`` adds up; merging days one by one equals resolving all at once.
+    The table keeps, for each run day, the latest fetched reading per
+    (location_id, dt) and how many there were; a rerun replaces its days.
     """
-    new = hourly_latest_snapshot(day_responses)
-    if current is None:
-        return new
-    both = current.unionByName(new)
-    latest = F.max(F.struct("fetched_at", "response_id", "aqi", *COMPONENTS)).alias("v")
-    return (both.groupBy("location_id", "dt").agg(latest, F.sum("snapshots").alias("snapshots"))
-            .select("location_id", "dt", "v.response_id", "v.fetched_at", "v.aqi", *[F.col(f"v.{c}").alias(c) for c in COMPONENTS],
+    order = ["fetched_at", "response_id", "pos"]
+    daily = (timed_readings(responses).groupBy("location_id", "dt", "day")
+             .agg(F.max(F.struct(*order, "aqi", *COMPONENTS)).alias("v"), F.count(F.lit(1)).alias("snapshots"))
+             .select("location_id", "dt", "v.*", "snapshots", "day"))
+    replace_days(daily, root, days)
+    return (responses.sparkSession.read.schema(daily.schema).parquet(root).groupBy("location_id", "dt")
+            .agg(F.max(F.struct(*order, "aqi", *COMPONENTS)).alias("v"), F.sum("snapshots").alias("snapshots"))
+            .select("location_id", "dt", *[F.col(f"v.{c}").alias(c) for c in ["response_id", "fetched_at", "aqi", *COMPONENTS]],
                     "snapshots"))
 
 
@@ -166,7 +169,7 @@ def run_component_discovery(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_hourly_latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    return hourly_latest_snapshot(api_responses(spark, root))
+    return merge_latest_snapshot(api_responses(spark, root), new_work_dir(spark, "snapshots"))
 
 
 def run_hourly_snapshot_conflicts(spark: SparkSession, root: str) -> DataFrame:

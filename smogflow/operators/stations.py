@@ -25,6 +25,8 @@ from smogflow.functions.time import (
     utc_date_string, utc_ntz_to_epoch,
 )
 from smogflow.operators.ordinal import dense_ordinals
+from smogflow.session import new_work_dir
+from smogflow.sinks.lake import replace_days
 from smogflow.sources.tables import STATION_LINE_COLUMNS, station_readings
 
 # Default alert thresholds in µg/m3 for the pollutants that have one.
@@ -75,22 +77,22 @@ def station_latest_revision(readings: DataFrame) -> DataFrame:
                     *VERSION_ORDER, "versions")
 
 
-def merge_latest_revision(current: DataFrame | None, day_readings: DataFrame) -> DataFrame:
-    """Merge one run day's lines into the current-state table of ``station_latest_revision``.
+def merge_latest_revision(readings: DataFrame, root: str, days: list[str] | None = None) -> DataFrame:
+    """Merge run days into the table of daily winners at ``root``; returns the current state.
 
-    Per key the newer version (greatest day, source_file, line_no) replaces
-    the older, and ``versions`` adds up. Merging the same day twice would
-    count its lines twice, so callers merge each day once; merging days one
-    by one gives the same table as resolving all days at once.
+    The table keeps, for each run day, that day's latest version per key and
+    how many it had. A rerun replaces its days, so it changes nothing, and the
+    current state is resolved from all days.
     """
-    new = station_latest_revision(day_readings)
-    if current is None:
-        return new
-    both = current.unionByName(new)
-    latest = F.max(F.struct(*VERSION_ORDER, "valeur", "statut_valid")).alias("v")
-    return (both.groupBy(*PERIOD_KEY).agg(latest, F.sum("versions").alias("versions"))
-            .select(*PERIOD_KEY, "v.valeur", "v.statut_valid", *[F.col(f"v.{c}").alias(c) for c in VERSION_ORDER],
-                    "versions"))
+    latest = F.max(F.struct("source_file", "line_no", decimal_value("valeur").alias("valeur"),
+                            digits_value("statut_valid").alias("statut_valid"))).alias("v")
+    daily = (periods(readings).groupBy(*PERIOD_KEY, "day").agg(latest, F.count(F.lit(1)).alias("versions"))
+             .select(*PERIOD_KEY, "v.*", "versions", "day"))
+    replace_days(daily, root, days)
+    newest = F.max(F.struct(*VERSION_ORDER, "valeur", "statut_valid")).alias("v")
+    return (readings.sparkSession.read.schema(daily.schema).parquet(root).groupBy(*PERIOD_KEY)
+            .agg(newest, F.sum("versions").alias("versions"))
+            .select(*PERIOD_KEY, "v.valeur", "v.statut_valid", *[F.col(f"v.{c}").alias(c) for c in VERSION_ORDER], "versions"))
 
 
 def station_revision_log(readings: DataFrame) -> DataFrame:
@@ -382,7 +384,7 @@ def run_station_hour_completeness(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_station_latest_revision(spark: SparkSession, root: str) -> DataFrame:
-    return station_latest_revision(station_readings(spark, root))
+    return merge_latest_revision(station_readings(spark, root), new_work_dir(spark, "revisions"))
 
 
 def run_station_revision_log(spark: SparkSession, root: str) -> DataFrame:

@@ -73,20 +73,20 @@ def test_approx_quantiles_rank_error(spark, tables_dir):
 
 def test_day_by_day_merges_equal_all_at_once(spark, tables_dir):
     from smogflow.operators import hourly
+    from smogflow.session import new_work_dir
     from smogflow.sources.tables import api_responses
     readings = station_readings(spark, tables_dir)
     days = sorted(r[0] for r in readings.select("day").distinct().collect())[:6]
     some = readings.where(F.col("day").isin(*days))
-    current = None
-    for d in days:
-        current = stations.merge_latest_revision(current, some.where(F.col("day") == d)).checkpoint()
+    root = new_work_dir(spark, "merge")
+    for d in [*days, days[2]]:  # a repeated day changes nothing
+        current = stations.merge_latest_revision(some.where(F.col("day") == d), f"{root}/stations", [d])
     want = stations.station_latest_revision(some)
     assert current.exceptAll(want).count() == 0 and want.exceptAll(current).count() == 0
     responses = api_responses(spark, tables_dir)
     rdays = sorted(r[0] for r in responses.select("day").distinct().collect())[:8]
-    current = None
-    for d in rdays:
-        current = hourly.merge_latest_snapshot(current, responses.where(F.col("day") == d)).checkpoint()
+    for d in [*rdays, rdays[2]]:
+        current = hourly.merge_latest_snapshot(responses.where(F.col("day") == d), f"{root}/hourly", [d])
     want = hourly.hourly_latest_snapshot(responses.where(F.col("day").isin(*rdays)))
     assert current.exceptAll(want).count() == 0 and want.exceptAll(current).count() == 0
 
