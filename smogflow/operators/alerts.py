@@ -23,6 +23,15 @@ CLASS_LIMITS = {
 BY_MEAN = ["PM10", "PM2.5"]
 
 
+def counted_hours(hours: DataFrame) -> DataFrame:
+    """Each station's and pollutant's validated hours with a numeric ``value``; an hour sent again counts as last sent."""
+    key = ["code_station", "nom_poll", "period_start"]
+    latest = (periods(hours).dropna(subset=key).groupBy(*key)
+              .agg(F.max(F.struct("line_id", "valeur", "statut_valid")).alias("v")))
+    return (latest.where(is_validated("v.statut_valid")).select(*key, decimal_value("v.valeur").alias("value"))
+            .where("value IS NOT NULL"))
+
+
 def exceedance_alerts(hours: DataFrame, thresholds: dict[str, float] | None = None, least_hours: int = 3) -> DataFrame:
     """Runs of at least ``least_hours`` consecutive validated hours above the pollutant's threshold.
 
@@ -30,10 +39,7 @@ def exceedance_alerts(hours: DataFrame, thresholds: dict[str, float] | None = No
     the run.
     """
     limits = F.create_map(*[F.lit(x) for item in (thresholds or DEFAULT_THRESHOLDS).items() for x in item])
-    key = ["code_station", "nom_poll", "period_start"]
-    latest = (periods(hours).dropna(subset=key).groupBy(*key)
-              .agg(F.max(F.struct("line_id", "valeur", "statut_valid")).alias("v")))
-    above = (latest.where(is_validated("v.statut_valid") & (decimal_value("v.valeur") > F.try_element_at(limits, F.col("nom_poll"))))
+    above = (counted_hours(hours).where(F.col("value") > F.try_element_at(limits, F.col("nom_poll")))
              .withColumn("second", utc_ntz_to_epoch("period_start")).withColumn("past_hour", F.expr("pmod(second, 3600)")))
     # Within a run the hour and the row number rise together, so their difference names the run.
     place = F.row_number().over(Window.partitionBy("code_station", "nom_poll", "past_hour").orderBy("second"))

@@ -30,6 +30,25 @@ def haversine_km(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:
     return 2 * EARTH_RADIUS_KM * F.asin(F.when(half_chord > 1, 1.0).otherwise(half_chord))
 
 
+def grid_cell(width: int) -> tuple[str, str]:
+    """SQL for the row and column of the cell, ``width`` degrees wide, that holds (lon, lat)."""
+    return f"int(floor((lat + 90) / {width}))", f"int(pmod(floor((lon + 180) / {width}), {360 // width}))"
+
+
+def in_cells_around(places: DataFrame, width: int) -> DataFrame:
+    """Each place once in its own and in every neighbouring grid cell."""
+    row, column = grid_cell(width)
+    return (places.withColumn("row", F.expr(f"explode(sequence({row} - 1, {row} + 1))"))
+            .withColumn("column", F.expr(f"""explode(array_distinct(
+                transform(array(-1, 0, 1), i -> pmod({column} + i, {360 // width}))))""")))
+
+
+def reach_km(width: int) -> Column:
+    """No place outside the cells around (lon, lat) is closer than this: a cell's width along either axis."""
+    return F.lit(float("inf")) if width == CELL_DEGREES[-1] else F.expr(
+        f"{EARTH_RADIUS_KM} * asin(sin(radians({width})) * cos(radians(lat)))")
+
+
 def nearest_points(locations: DataFrame, points: DataFrame) -> DataFrame:
     """For each distinct (lon, lat) in ``locations``, the nearest monitoring point.
 
@@ -42,20 +61,14 @@ def nearest_points(locations: DataFrame, points: DataFrame) -> DataFrame:
     locations.select("lon", "lat").distinct().write.parquet(f"{work}/start")
     left, found = spark.read.parquet(f"{work}/start"), []
     for width in CELL_DEGREES:
-        around = F.expr("explode(array(-1, 0, 1))")
-        row, column = f"int(floor((lat + 90) / {width}))", f"int(floor((lon + 180) / {width}))"
-        cells = (points.select("location_id", F.col("lat").alias("point_lat"), F.col("lon").alias("point_lon"),
-                               F.expr(row).alias("row"), F.expr(column).alias("column"))
-                 .withColumn("up", around).withColumn("right", around)
-                 .selectExpr("location_id", "point_lat", "point_lon", "row + up row", f"pmod(column + right, {360 // width}) column"))
+        row, column = grid_cell(width)
+        cells = in_cells_around(points.select("location_id", "lat", "lon"), width).withColumnsRenamed(
+            {"lat": "point_lat", "lon": "point_lon"})
         near = F.min(F.struct(haversine_km("lat", "lon", "point_lat", "point_lon").alias("distance_km"), "location_id"))
-        # The closest that a point outside these cells can be: one cell's width along either axis.
-        reach = F.lit(float("inf")) if width == CELL_DEGREES[-1] else F.expr(
-            f"{EARTH_RADIUS_KM} * asin(sin(radians({width})) * cos(radians(lat)))")
-        (left.withColumn("row", F.expr(row)).withColumn("column", F.expr(f"pmod({column}, {360 // width})"))
+        (left.withColumn("row", F.expr(row)).withColumn("column", F.expr(column))
          .join(cells, ["row", "column"], "left").groupBy("lon", "lat").agg(near.alias("near"))
          .select("lon", "lat", "near.location_id", "near.distance_km")
-         .withColumn("final", F.coalesce(F.col("distance_km") <= reach, F.lit(False))).write.parquet(f"{work}/{width}"))
+         .withColumn("final", F.coalesce(F.col("distance_km") <= reach_km(width), F.lit(False))).write.parquet(f"{work}/{width}"))
         searched = spark.read.parquet(f"{work}/{width}")
         found.append(searched.where("final").drop("final"))
         left = searched.where("not final").select("lon", "lat")

@@ -16,7 +16,7 @@ import pytest
 from smogflow.session import build_session
 
 TABLES = ["station_readings", "station_messages", "device_messages", "api_responses",
-          "monitoring_points", "fetch_requests"]
+          "monitoring_points", "fetch_requests", "station_hours", "station_register"]
 
 
 def data_dir(scale: str = "sf0.01") -> str:
