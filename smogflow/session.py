@@ -16,6 +16,7 @@ from pyspark.sql import SparkSession
 # Settings every job relies on. UTC keeps any timestamp rendering stable; AQE
 # re-plans joins and partition counts from the sizes it measures at run time,
 # which is how a join side is broadcast only after its size has been checked.
+# RocksDB keeps the state of streams on disk, so that it may outgrow the heap.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -25,6 +26,8 @@ DEFAULT_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
