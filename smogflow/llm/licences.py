@@ -1,7 +1,9 @@
 """Licences of files: from their own notices, or from the nearest licence file above them.
 
 Every passage of a text is compared with licence templates by the cosine of
-their term weights, with document frequencies counted over all files. A file
+their term weights, with document frequencies counted over all files. Passages
+are lines, blocks, sentences and all runs of terms as long as a template, so a
+notice is also found amid other words. A file
 without a notice of its own takes the licence of the nearest directory above
 it that holds a licence file.
 """
@@ -12,6 +14,7 @@ import re
 from collections import Counter
 from math import log, sqrt
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +45,7 @@ TEMPLATES = {
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
 }
 TERM = re.compile(r"[a-z0-9]+(?:[.-][a-z0-9]+)*")
+SENTENCE_END = re.compile(r"(?<=[.!?;])\s+|\n[^\S\n]*\n")
 LICENCE_FILE = r"(?i)(?:^|/)(?:licen[cs]e|copying|unlicense)(?:[._-][^/]*)?$"
 
 
@@ -70,11 +74,27 @@ class Matcher:
         for licence, notices in TEMPLATES.items():
             for notice in notices:
                 counts = Counter(terms(notice))
-                self.templates.append((licence, {t: n * weights[t] for t, n in counts.items()}, self.length(counts, 0)))
+                self.templates.append((licence, {t: n * weights[t] for t, n in counts.items()}, self.length(counts, 0), counts.total()))
+        self.telling = frozenset(t for _, template, size, _ in self.templates for t in self.telling_terms(template, size))
+
+    def telling_terms(self, template: dict[str, float], size: float) -> list[str]:
+        """Terms of which a passage must hold one: the others' share of the template is below the threshold."""
+        told, rest = [], size ** 2
+        for term, weight in sorted(template.items(), key=lambda x: -x[1]):
+            if rest < (self.least * size) ** 2 - 1e-6:
+                break
+            told.append(term)
+            rest -= weight ** 2
+        return told
 
     def length(self, counts: Counter, others: int) -> float:
         return sqrt(sum((n * self.weights[t]) ** 2 for t, n in counts.items()) + others * self.weights[""] ** 2)
 
+    def counted(self, found: list[str]) -> tuple[Counter, int]:
+        """How often each template term is among the terms, and how many others there are."""
+        counts = Counter(t for t in found if t in self.weights)
+        return counts, len(found) - counts.total()
+
     def best(self, counts: Counter, others: int) -> tuple[float, str | None]:
         """Cosine and licence of the nearest template; (0, None) if none reaches the threshold."""
         known, length = self.length(counts, 0), self.length(counts, others)
@@ -82,26 +102,49 @@ class Matcher:
             return 0.0, None
         vector = {t: n * self.weights[t] for t, n in counts.items()}
         scores = ((sum(w * vector.get(t, 0.0) for t, w in template.items()) / (size * length), licence)
-                  for licence, template, size in self.templates)
+                  for licence, template, size, _ in self.templates)
         return max((s for s in scores if s[0] >= self.least), default=(0.0, None))
 
+    def best_run(self, found: list[str], best: tuple[float, str | None]) -> tuple[float, str | None]:
+        """``best``, or the best match of a run of terms as long as a template if that is greater.
+
+        Running sums give each run's cosine as if no term came twice. It is
+        never below the true one, so only runs where it beats the best match
+        are compared in full.
+        """
+        sums = lambda values: np.cumsum(np.fromiter(values, float, len(found) + 1))
+        squares = sums([0.0, *(self.weights.get(t, self.weights[""]) ** 2 for t in found)])
+        for _, template, size, n in self.templates:
+            if len(found) < n or template.keys().isdisjoint(found):
+                continue
+            shared = sums([0.0, *(template.get(t, 0.0) * self.weights.get(t, 0.0) for t in found)])
+            most = (shared[n:] - shared[:-n]) / (size * np.sqrt(squares[n:] - squares[:-n]))
+            likely = np.flatnonzero(most >= self.least - 1e-6)
+            for at in likely[np.argsort(-most[likely], kind="stable")]:
+                if most[at] <= best[0] + 1e-9:
+                    break
+                match = self.best(*self.counted(found[at:at + n]))
+                best = match if match[0] > best[0] + 1e-9 else best
+        return best
+
     def licence_of(self, text: str) -> tuple[str | None, float]:
-        """The best match of the text's lines, its blocks between empty lines, and the whole."""
-        best, whole, block = (0.0, None), [Counter(), 0], [Counter(), 0]
+        """The best match of the text's lines, blocks between empty lines, sentences and runs of terms, and of the whole."""
+        all_terms = terms(text)
+        if self.telling.isdisjoint(all_terms):
+            return None, 0.0
+        best, block = (0.0, None), []
         for line in [*text.split("\n"), ""]:
             found = terms(line)
-            if not found:
-                best = max(best, self.best(*block), key=lambda x: x[0])
-                block = [Counter(), 0]
-                continue
-            counts = Counter(t for t in found if t in self.weights)
-            others = len(found) - counts.total()
-            best = max(best, self.best(counts, others), key=lambda x: x[0])
-            for wider in (block, whole):
-                wider[0].update(counts)
-                wider[1] += others
-        score, licence = max(best, self.best(*whole), key=lambda x: x[0])
-        return licence, min(1.0, score)
+            best = max(best, self.best(*self.counted(found or block)), key=lambda x: x[0])
+            if found:
+                block += found
+            else:
+                block = []
+        for found in [all_terms, *map(terms, SENTENCE_END.split(text))]:
+            best = max(best, self.best(*self.counted(found)), key=lambda x: x[0])
+        if best[0] < 1 - 1e-9:
+            best = self.best_run(all_terms, best)
+        return best[1], min(1.0, best[0])
 
 
 def parent(path: str) -> str:

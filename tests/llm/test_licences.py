@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from smogflow.llm.licences import scan_licences
+from smogflow.llm.licences import TEMPLATES, scan_licences
 from tests.llm.conftest import made_up_text
 
 
@@ -14,3 +14,16 @@ def test_own_notices_and_nearest_licence_file(spark):
     assert got == [(1, "MIT", None), (2, "Apache-2.0", None), (3, "MIT", ""), (4, "Apache-2.0", "a/b"), (5, "GPL-3.0", None),
                    (6, None, None), (7, "MIT", ""), (7, "MIT", ""), (8, "MIT", "")]
     assert scan_licences(files.limit(0)).count() == 0
+
+
+def test_notices_amid_other_words(spark):
+    words = made_up_text(6, 400).split()
+    notices = [(licence, notice) for licence, several in TEMPLATES.items() for notice in several]
+    rows = [(0, "LICENSE", "Licensed under the Apache License, Version 2.0."),
+            (1, "a/x.txt", "Copyright (c) Acme Corporation. Licensed under the MIT License."),
+            (2, "a/y.txt", "Page 7 of 9 " + " ".join(words[:90]) + " released under the\nMIT license " + " ".join(words[90:])),
+            (3, "a/z.txt", " ".join(words[:200]) + " under the license of the city " + " ".join(words[200:]))]
+    rows += [(10 + i, f"b/{i}.txt", " ".join([*words[:50 + i], notice, *words[50 + i:]])) for i, (_, notice) in enumerate(notices)]
+    got = {r.file_id: (r.licence, r.licence_dir) for r in scan_licences(spark.createDataFrame(rows, "file_id long, path string, text string")).collect()}
+    assert got == {0: ("Apache-2.0", None), 1: ("MIT", None), 2: ("MIT", None), 3: ("Apache-2.0", ""),
+                   **{10 + i: (licence, None) for i, (licence, _) in enumerate(notices)}}
