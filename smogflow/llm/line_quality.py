@@ -47,13 +47,12 @@ def normalised_lines(text: str) -> list[dict]:
     return [{"line": xxhash.xxh64_intdigest(b" ".join(words)) - (1 << 63), "words": len(words)} for words in split if words]
 
 
-def judge(docs: DataFrame, most_documents: int = 20, most_share: float = 0.01,
-          least_words: int = 50, least_left: float = 0.5) -> DataFrame:
+def judge(docs: DataFrame, most_documents: int = 20, least_words: int = 50, least_left: float = 0.5) -> DataFrame:
     """The measures of every document and whether it is kept.
 
     A line is boilerplate if more than ``most_documents`` documents of its
-    source hold it, and more than ``most_share`` of them; exact copies of a
-    text count as one document, and a null source is a source of its own. A
+    source hold it, however large the source is; exact copies of a text count
+    as one document, and a null source is a source of its own. A
     document fails on its own measures (too few words, or over half of them
     repeated); else it is rejected if its other lines hold under
     ``least_words`` words or under ``least_left`` of its words. Null and empty
@@ -63,11 +62,8 @@ def judge(docs: DataFrame, most_documents: int = 20, most_share: float = 0.01,
         docs, ["doc_id", "source"], "text",
         lambda texts: [(*measures(t), xxhash.xxh64_intdigest(t.encode()) - (1 << 63), normalised_lines(t)) for t in texts],
         MEASURES + ", content long, lines array<struct<line:long,words:long>>"), "measured")
-    texts = measured.groupBy("source").agg(F.approx_count_distinct("content", 0.01).alias("texts"))
     shared = stored(measured.selectExpr("source", "content", "explode(lines.line) line").distinct()
                     .groupBy("source", "line").count().where(F.col("count") > most_documents)
-                    .join(texts.selectExpr("source of", "texts"), F.expr("source <=> of"))
-                    .where(F.col("count") > most_share * F.col("texts"))
                     .selectExpr("source of", "line shared"), "shared-lines")
     # A document's rows are its lines; each copy of a repeated row brings one first line.
     lines = measured.selectExpr("*", "posexplode_outer(lines) as (at, one)").drop("lines")

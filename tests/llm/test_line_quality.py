@@ -33,6 +33,14 @@ def test_lines_repeated_within_a_source_deplete_a_document(spark):
     assert kept[200] and all(kept[300 + i] for i in range(40))
 
 
+def test_repeated_lines_are_caught_in_sources_of_any_size(spark):
+    shared = made_up_text(1000, 40)
+    rows = [(i, f"{shared}\n" + made_up_text(i, 20), "a") for i in range(25)]
+    rows += [(100 + i, made_up_text(100 + i, 60), "a") for i in range(3000)]
+    kept = {r.doc_id: r.kept for r in judge(documents(spark, rows)).collect()}
+    assert not any(kept[i] for i in range(25)) and all(kept[100 + i] for i in range(3000))
+
+
 def test_odd_rows(spark, odd_rows):
     got = judge(documents(spark, odd_rows, "content")).collect()
     assert sorted(str(r.doc_id) for r in got) == sorted(str(r[0]) for r in odd_rows)
