@@ -3,6 +3,9 @@
 Each stage takes (spark, docs, tables folder) and returns a DataFrame that is
 written before the next stage reads it, so a lost executor or a restart costs
 one stage at most. All stages but the last return the columns of documents.
+
+A doc_id may be null or stand for several documents, so no stage chooses
+documents by it: they go by the row itself, its text or a number of its own.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from pyspark.sql import functions as F
 
 from smogflow.llm.common import stored
 from smogflow.llm.contamination import find_contamination
-from smogflow.llm.language_mix import identify_documents
+from smogflow.llm.language_mix import identify, is_held_out, learn
 from smogflow.llm.mixing import mixed_documents
 from smogflow.llm.personal_data import redact_personal_data
 from smogflow.llm.simhash import near_duplicates
@@ -21,24 +24,39 @@ from smogflow.sources.tables import read_table
 LEAST_LANGUAGE_SHARE = 0.5
 
 
-def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose doc_id isn't among ``ids``; those without an id stay."""
-    return docs.join(stored(ids.select("doc_id").distinct(), "dropped"), "doc_id", "left_anti").select(docs.columns)
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a unique ``doc_id`` for each row and their own as ``given_id``, written so that numbers never change."""
+    return stored(docs.withColumnRenamed("doc_id", "given_id").withColumn("doc_id", F.monotonically_increasing_id()), "numbered")
+
+
+def as_given(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` of numbered documents, with their own doc_id again."""
+    return rows.select([F.col("given_id").alias(c) if c == "doc_id" else F.col(c) for c in columns])
+
+
+def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows whose doc_id isn't among ``dropped``."""
+    return rows.join(stored(dropped.select("doc_id").distinct(), "dropped"), "doc_id", "left_anti")
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents without letters and those of which no language makes up half."""
-    return without(docs, identify_documents(docs).where(F.col("score") < LEAST_LANGUAGE_SHARE))
+    model = learn(docs.where(~is_held_out(F.col("doc_id"))))
+    rows = docs.select(F.struct(*docs.columns).alias("doc_id"), "text")  # the whole row stands for its id
+    return identify(rows, model).where(F.col("score") >= LEAST_LANGUAGE_SHARE).select("doc_id.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Of each group of near copies, keep the document with the smallest doc_id."""
-    return without(docs, near_duplicates(docs).where("doc_id != component_id"))
+    """Of each group of near copies, keep one document with the smallest doc_id; null counts as the largest."""
+    rows = numbered(docs)
+    ordered = rows.withColumn("doc_id", F.struct(F.col("given_id").isNull().alias("unnamed"), "given_id", "doc_id"))
+    return as_given(without(rows, near_duplicates(ordered).where("doc_id != component_id").select("doc_id.doc_id")), docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    return without(docs, find_contamination(docs, read_table(spark, root, "benchmark")))
+    """Drop documents that hold a benchmark item; equal texts share a digest and are dropped together."""
+    rows = docs.withColumnRenamed("doc_id", "given_id").withColumn("doc_id", F.sha2(F.col("text").cast("binary"), 256))
+    return as_given(without(rows, find_contamination(rows, read_table(spark, root, "benchmark"))), docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -48,8 +66,10 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The documents that the mix takes, with how many of their words it takes and when they first come."""
-    taken = mixed_documents(docs).where("taken > 0").selectExpr("doc_id mixed_id", "size n_words", "taken", "first_slot")
-    return docs.join(taken, F.expr("doc_id <=> mixed_id")).drop("mixed_id")
+    rows = numbered(docs)
+    taken = (mixed_documents(rows, shuffle_by=("given_id", "text")).where("taken > 0")
+             .selectExpr("doc_id", "size n_words", "taken", "first_slot"))
+    return as_given(rows.join(taken, "doc_id"), [*docs.columns, "n_words", "taken", "first_slot"])
 
 
 STAGES = [

@@ -18,10 +18,10 @@ from smogflow.sources.tables import read_table
 SLOTS_PER_ROW = 4096
 
 
-def word_sizes(docs: DataFrame) -> DataFrame:
-    """doc_id, source, size in words (null text: 0) and a shuffling hash, for every document."""
+def word_sizes(docs: DataFrame, shuffle_by: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """doc_id, source, size in words (null text: 0) and a shuffling hash of ``shuffle_by``, for every document."""
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    return docs.select("doc_id", "source", size.alias("size"), F.xxhash64("doc_id", F.lit("mix")).alias("shuffle"))
+    return docs.select("doc_id", "source", size.alias("size"), F.xxhash64(*shuffle_by, F.lit("mix")).alias("shuffle"))
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...], share: float, most: float) -> DataFrame:
@@ -98,7 +98,7 @@ def schedule(targets: DataFrame, block_words: int) -> DataFrame:
 
 
 def mix(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0,
-        block_words: int = 256) -> tuple[DataFrame, DataFrame]:
+        block_words: int = 256, shuffle_by: tuple[str, ...] = ("doc_id",)) -> tuple[DataFrame, DataFrame]:
     """The mix as pieces of documents in schedule order, and the sources' targets.
 
     Pieces: slot, source_no, doc_id, size, begin (the document's place in its
@@ -108,7 +108,7 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float = 1.
     the shuffled order fall to doc_id and size; rows equal in both are
     interchangeable. An empty table gives an empty mix.
     """
-    sizes = stored(word_sizes(docs), "mix-sizes")
+    sizes = stored(word_sizes(docs, shuffle_by), "mix-sizes")
     targets = stored(source_targets(sizes, weights, share, most), "mix-targets")
     numbered = (sizes.join(targets.selectExpr("source source_", "source_no", "docs"), F.expr("source <=> source_"))
                 .withColumn("part", F.expr("shiftrightunsigned(shuffle, 64 - greatest(1, length(bin(docs)) div 2))")))

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
+from smogflow.llm.common import stored
 from smogflow.session import new_work_dir
 from smogflow.sources.tables import read_table
 from tests.conftest import data_dir
@@ -27,6 +28,19 @@ def test_each_stage_takes_effect_and_keeps_clean_documents(spark):
     assert "<EMAIL>" in docs.where("doc_id = 4").first().text
 
 
+def test_documents_with_null_or_equal_ids(spark):
+    root = data_dir("sf0.001")
+    item = read_table(spark, root, "benchmark").where("length(text) > 150").first().text
+    clean = [made_up_text(i, 300) for i in range(8)]
+    leak = f"{made_up_text(20, 100)} {item} {made_up_text(21, 100)}"
+    rows = [(None, t, "a") for t in clean[:4]] + [(7, t, "b") for t in clean[4:]]
+    rows += [(None, clean[0], "a"), (7, clean[4], "b"), (7, clean[4], "b"), (None, leak, "a"), (7, leak + " x", "b"), (None, "...", "a"), (7, "", "b")]
+    docs = documents(spark, rows)
+    for name, stage in corpus_pipeline.STAGES:
+        docs = stored(stage(spark, docs, root), "stage")
+    assert sorted((r.doc_id or 0, r.text) for r in docs.collect()) == sorted([(0, t) for t in clean[:4]] + [(7, t) for t in clean[4:]])
+
+
 def test_all_stages_in_turn(spark):
     root = data_dir("sf0.001")
     mixed = corpus_pipeline.run(spark, root)
