@@ -45,6 +45,7 @@ class Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.parents, self.tags, self.dropped = [-1], ["html"], [False]
+        self.in_article = [False]
         self.open = [0]
         self.blocks: list[tuple[int, str, int]] = []
         self.text: list[str] = []
@@ -86,14 +87,14 @@ class Blocks(HTMLParser):
         if tag in EMPTY:
             return
         around = self.open[-1]
-        in_article = any(self.tags[e] in ARTICLE for e in self.open[-8:])
         names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-        side = tag in HIDDEN | BOILERPLATE or tag == "header" and not in_article
+        side = tag in HIDDEN | BOILERPLATE or tag == "header" and not self.in_article[around]
         side |= tag not in ARTICLE | {"html", "body"} and bool(names and SIDE_WORDS.search(names))
         side |= any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
         self.parents.append(around)
         self.tags.append(tag)
         self.dropped.append(self.dropped[around] or side)
+        self.in_article.append(self.in_article[around] or tag in ARTICLE)
         self.open.append(len(self.tags) - 1)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
