@@ -3,8 +3,9 @@
 A page is read as a stream of parser events. Each block of text gets its ratio
 of text to tags; the ratios are smoothed over neighbouring blocks and split
 into two clusters, and the dense one marks the content. The smallest element
-that holds most of the marked text is the article, and all its blocks are
-kept, except those of menus, forms, adverts and the like.
+that holds most of the marked text is the article, or the <article> around it.
+Without one, what stands beside that element belongs to the article too,
+unless it is boilerplate. Menus, forms, adverts and the like are left out.
 """
 
 from __future__ import annotations
@@ -37,6 +38,8 @@ CLOSES_PARAGRAPH = set("address article aside blockquote details div dl fieldset
                        "header hr main menu nav ol p pre section table ul".split())
 CONTAINERS = set("article aside body div footer form header html main nav section table td th ul ol dl blockquote".split())
 SPACE = re.compile(r"\s+")
+LEGAL = re.compile(r"^\W*(?:©|\(c\)|copyright\b)|\ball rights reserved\b", re.I)
+LEGAL_CHARS = 300
 
 
 class Blocks(HTMLParser):
@@ -45,11 +48,12 @@ class Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.parents, self.tags, self.dropped = [-1], ["html"], [False]
-        self.in_article = [False]
+        self.in_article, self.in_link = [False], [False]
         self.open = [0]
         self.blocks: list[tuple[int, str, int]] = []
+        self.linked: list[int] = []  # characters of each block that are links
         self.text: list[str] = []
-        self.count = 1
+        self.count, self.link_chars = 1, 0
 
     def updatepos(self, i: int, j: int) -> int:
         return j  # line numbers aren't needed
@@ -58,8 +62,9 @@ class Blocks(HTMLParser):
         text = SPACE.sub(" ", "".join(self.text)).strip()
         if text:
             self.blocks.append((self.open[-1], text, self.count))
+            self.linked.append(self.link_chars)
             self.count = 1
-        self.text = []
+        self.text, self.link_chars = [], 0
 
     def close_to(self, depth: int) -> None:
         if any(self.tags[e] not in INLINE for e in self.open[depth:]):
@@ -95,6 +100,7 @@ class Blocks(HTMLParser):
         self.tags.append(tag)
         self.dropped.append(self.dropped[around] or side)
         self.in_article.append(self.in_article[around] or tag in ARTICLE)
+        self.in_link.append(self.in_link[around] or tag == "a")
         self.open.append(len(self.tags) - 1)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -111,6 +117,8 @@ class Blocks(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.dropped[self.open[-1]]:
             self.text.append(data)
+            if self.in_link[self.open[-1]]:
+                self.link_chars += len(SPACE.sub(" ", data).strip())
 
 
 def smoothed(ratios: np.ndarray, spread: float = 1.0) -> np.ndarray:
@@ -131,6 +139,45 @@ def dense(ratios: np.ndarray) -> np.ndarray:
     return ratios >= threshold
 
 
+def blocks_around(page: Blocks, content: int, marked: np.ndarray) -> list[int]:
+    """Numbers of the blocks in ``content`` and of those beside it that belong to the same article.
+
+    Each element around ``content`` adds its own blocks and its other
+    children, except parts that are mostly links or a legal line. The first
+    element that adds nothing else ends the article, unless dense text is
+    still to come.
+    """
+    path, element = set(), content
+    while element >= 0:
+        path.add(element)
+        element = page.parents[element]
+    branch = list(range(len(page.tags)))
+    for element in range(1, len(branch)):
+        if page.parents[element] == content or page.parents[element] not in path:
+            branch[element] = branch[page.parents[element]]
+    kept, levels = [], {}
+    for number, (element, _, _) in enumerate(page.blocks):
+        top = branch[element]
+        if top == content:
+            kept.append(number)
+        else:
+            level, part = (top, (top, number)) if top in path else (page.parents[top], (top, -1))
+            levels.setdefault(level, {}).setdefault(part, []).append(number)
+
+    def is_text(part: list[int]) -> bool:
+        size = sum(len(page.blocks[n][1]) for n in part)
+        legal = size < LEGAL_CHARS and any(LEGAL.search(page.blocks[n][1]) for n in part)
+        return 2 * sum(page.linked[n] for n in part) <= size and not legal
+
+    texts = {level: [n for part in parts.values() if is_text(part) for n in part] for level, parts in levels.items()}
+    last_dense = min((level for level, found in texts.items() if any(marked[n] for n in found)), default=content)
+    for level in sorted(texts, reverse=True):  # from the inside out
+        if not texts[level] and level <= last_dense:
+            break
+        kept += texts[level]
+    return sorted(kept)
+
+
 def main_text(html: str, most: float = 0.8) -> str:
     """The article's blocks in page order, with an empty line between them; '' if the page has no text."""
     page = Blocks()
@@ -149,7 +196,9 @@ def main_text(html: str, most: float = 0.8) -> str:
     around = content
     while around > 0 and page.tags[around] not in ARTICLE:
         around = page.parents[around]
-    content = around if around > 0 else content
+    if around <= 0:
+        return "\n\n".join(page.blocks[n][1] for n in blocks_around(page, content, marked))
+    content = around
     inside = np.zeros(len(held), bool)
     inside[content] = True
     for element in range(content + 1, len(held)):
