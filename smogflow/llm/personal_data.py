@@ -89,8 +89,24 @@ def running_sums(values: Column) -> Column:
     return let(F.ceil(F.sqrt(F.size(values))).cast("int"), by_block)
 
 
-def score(kind: Kind, found: Column, before: Column, after: Column) -> Column:
-    """0 if the kind's check fails; else its score, more with one of its context words nearby."""
+def edges(found: Column, gaps: Column) -> Column:
+    """The gaps and matches of a text in turn, from the first gap on, without the middle of long ones."""
+    short = lambda part: F.when(F.length(part) > 2 * NEARBY_CHARS, F.concat(
+        F.left(part, F.lit(NEARBY_CHARS)), F.right(part, F.lit(NEARBY_CHARS)))).otherwise(part)
+    return F.flatten(F.transform(gaps, lambda gap, i: F.array(short(gap), short(F.coalesce(F.get(found, i), F.lit(""))))))
+
+
+def score(kind: Kind, found: Column, parts: Column, i: Column) -> Column:
+    """0 if the kind's check fails; else its score, more with one of its context words nearby.
+
+    ``found`` is match ``i`` (from 0) of the text with these ``edges``. What
+    lies nearby may hold other matches; as each has four characters at least,
+    a few parts on either side are enough, however many the text has.
+    """
+    most = 2 * (NEARBY_CHARS // 4) + 1
+    first = F.greatest(F.lit(1), 2 * i + 2 - most)
+    before = F.array_join(F.slice(parts, first, 2 * i + 2 - first), "")
+    after = F.array_join(F.slice(parts, 2 * i + 3, F.lit(most)), "")
     nearby = F.concat_ws(" ", F.right(before, F.lit(NEARBY_CHARS)), F.left(after, F.lit(NEARBY_CHARS)))
     near = nearby.rlike(rf"(?i)\b(?:{kind.context})")
     return F.when(~kind.confirms(found), 0.0).when(near, min(1.0, kind.score + CONTEXT_SCORE)).otherwise(kind.score)
@@ -102,9 +118,10 @@ def spans_of(text: Column, kind: Kind) -> Column:
 
     def located(found: Column, gaps: Column) -> Column:
         moves = F.transform(found, lambda m, i: F.length(F.get(gaps, i)) + F.when(i > 0, F.length(F.get(found, i - 1))).otherwise(0))
-        return let(moves, lambda ms: let(running_sums(ms), lambda starts: F.transform(found, lambda m, i: F.struct(
-            F.lit(kind.name).alias("kind"), F.get(starts, i).alias("start"), (F.get(starts, i) + F.length(m)).alias("end"),
-            score(kind, m, F.get(gaps, i), F.get(gaps, i + 1)).alias("score")))))
+        return let(moves, lambda ms: let(running_sums(ms), lambda starts: let(edges(found, gaps), lambda parts: F.transform(
+            found, lambda m, i: F.struct(
+                F.lit(kind.name).alias("kind"), F.get(starts, i).alias("start"), (F.get(starts, i) + F.length(m)).alias("end"),
+                score(kind, m, parts, i).alias("score"))))))
 
     all_found = let(F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)), lambda found: F.when(
         F.size(found) > 0, let(F.split(text, kind.pattern, -1), lambda gaps: located(found, gaps))))
@@ -118,11 +135,10 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
 def redacted(text: Column, kind: Kind) -> Column:
     """The text with every confirmed span of one kind replaced by the kind's name in angle brackets."""
-    mask = lambda found, gaps, i: F.when(
-        score(kind, F.get(found, i - 1), F.get(gaps, i - 1), F.get(gaps, i)) >= REPORTED_SCORE,
-        f"<{kind.name.upper()}>").otherwise(F.get(found, i - 1))
-    joined = lambda found, gaps: F.array_join(F.transform(gaps, lambda gap, i: F.when(
-        i > 0, F.concat(mask(found, gaps, i), gap)).otherwise(gap)), "")
+    mask = lambda found, parts, i: F.when(
+        score(kind, F.get(found, i - 1), parts, i - 1) >= REPORTED_SCORE, f"<{kind.name.upper()}>").otherwise(F.get(found, i - 1))
+    joined = lambda found, gaps: let(edges(found, gaps), lambda parts: F.array_join(F.transform(gaps, lambda gap, i: F.when(
+        i > 0, F.concat(mask(found, parts, i), gap)).otherwise(gap)), ""))
     return F.when(text.rlike(kind.hint), let(F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)), lambda found: F.when(
         F.size(found) > 0, let(F.split(text, kind.pattern, -1), lambda gaps: joined(found, gaps))).otherwise(text))).otherwise(text)
 

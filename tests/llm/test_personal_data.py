@@ -45,6 +45,16 @@ def test_numbers_confirmed_by_check_digits_or_context(spark):
     assert got == {1: ["iban"], 2: [], 3: ["social_security"], 4: []}
 
 
+def test_context_reaches_across_other_numbers(spark):
+    # Made up for the test: numbers that belong to nobody.
+    texts = ["SSN: 123-45-6789, 234-56-7890", "123-45-6789, 234-56-7890 (SSN)", "SSN: 123-45-6789, 234-56-7890, 345-67-8901, 456-78-9012",
+             "SSN" + " " * 38 + "123-45-6789", "123-45-6789 " * 30 + "SSN"]
+    docs = documents(spark, list(zip(range(5), texts, "aaaaa")))
+    want = {0: [5, 18], 1: [0, 13], 2: [5, 18, 31], 3: [], 4: [12 * i for i in range(26, 30)]}
+    assert {r.doc_id: [s.start for s in r.spans] for r in find_personal_data(docs).collect()} == want
+    assert {r.doc_id: r.text.count("<SOCIAL_SECURITY>") for r in redact_personal_data(docs).collect()} == {i: len(w) for i, w in want.items()}
+
+
 def test_redaction_leaves_the_rest_as_it_is(spark, odd_rows):
     docs = documents(spark, [(i, t, "a") for i, t in enumerate(TEXTS)] + [(r[0], r[1], r[2]) for r in odd_rows], "found")
     masked = redact_personal_data(docs)
