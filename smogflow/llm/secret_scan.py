@@ -27,8 +27,11 @@ BASE_KINDS = ["assign", "access", "hex"]
 FURTHER_KINDS = ["private_key", "encoded_key", "signed_token"]
 KINDS = BASE_KINDS + FURTHER_KINDS
 
-ARMOURED_KEY = re.compile(r"-----BEGIN ((?:[A-Z]+ )*)PRIVATE KEY-----([A-Za-z0-9+/=\s]++)-----END \1PRIVATE KEY-----")
-ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])(?:[0-9A-Fa-f]{64,}+|[A-Za-z0-9+/_-]{64,}+={0,2})(?![A-Za-z0-9+/_=-])")
+# In JSON and source code, line breaks and slashes are escaped, once or more, and a text may be put together from quoted lines.
+ESCAPED_BREAK = r"""\\+[nrt]|\\+(?=[/\n\r])|["'`][\s+.,]*+["'`]"""
+ARMOURED_KEY = re.compile(rf"-----BEGIN ((?:[A-Z]+ )*)PRIVATE KEY-----((?:[A-Za-z0-9+/=\s]|{ESCAPED_BREAK})++)-----END \1PRIVATE KEY-----")
+# The letter of an escaped line break isn't part of the run after it.
+ENCODED = re.compile(r"(?:(?<![A-Za-z0-9+/_-])(?!(?<=\\)[nrt])|(?<=\\[nrt]))(?:[0-9A-Fa-f]{64,}+|[A-Za-z0-9+/_-]{64,}+={0,2})(?![A-Za-z0-9+/_=-])")
 SIGNED = re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]++\.[A-Za-z0-9_-]++\.[A-Za-z0-9_-]*+")
 
 INTEGER, OCTETS, SEQUENCE = 0x02, 0x04, 0x30
@@ -64,8 +67,15 @@ def der_parts(data: bytes) -> list[tuple[int, bytes]] | None:
     return parts
 
 
+def armoured_keys(text: str) -> list[re.Match]:
+    """The armoured private keys of a text whose body decodes to a key."""
+    return [m for m in ARMOURED_KEY.finditer(text) if is_private_key(decoded(re.sub(ESCAPED_BREAK, "", m[2])))]
+
+
 def is_private_key(data: bytes) -> bool:
-    """Whether the bytes are one private key in a PKCS#1, PKCS#8, SEC1 or OpenSSH encoding."""
+    """Whether the bytes are a private key in a PKCS#1, PKCS#8, SEC1 or OpenSSH encoding, or a text with an armoured one."""
+    if b"PRIVATE KEY-----" in data:
+        return bool(armoured_keys(data.decode("latin-1")))
     if data.startswith(b"openssh-key-v1\x00"):
         return int.from_bytes(data[15:19], "big") <= len(data) - 19
     outer = der_parts(data)
@@ -95,7 +105,7 @@ def secrets_in(text: str) -> list[tuple[str, int, int]]:
     found = [(m.start(), 0, m.end()) for m in ASSIGNED.finditer(text) if len(m[2]) >= 8]
     found += [(m.start(), 1, m.end()) for m in ACCESS_KEY.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    found += [(m.start(), 3, m.end()) for m in ARMOURED_KEY.finditer(text) if is_private_key(decoded(m[2]))]
+    found += [(m.start(), 3, m.end()) for m in armoured_keys(text)]
     found += [(m.start(), 4, m.end()) for m in ENCODED.finditer(text) if is_private_key(decoded(m[0]))]
     found += [(m.start(), 5, m.end()) for m in SIGNED.finditer(text) if is_signed_token(m[0])]
     return [(KINDS[kind], start, end) for start, kind, end in sorted(found)]

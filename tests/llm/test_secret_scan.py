@@ -35,6 +35,22 @@ def test_encoded_keys_need_lengths_that_add_up():
     assert secrets_in("x " + base64.b64encode(bytes(range(200))).decode() + " y") == []
 
 
+def test_keys_in_strings_and_encoded_twice():
+    body = base64.b64encode(KEY).decode()
+    lines = ["-----BEGIN PRIVATE KEY-----", *(body[i:i + 64] for i in range(0, len(body), 64)), "-----END PRIVATE KEY-----"]
+    pem = "\n".join(lines) + "\n"
+    once = json.dumps({"key": pem})
+    for text in [once, json.dumps(once), once.replace("/", "\\/"), pem.replace("\n", "\\r\\n"), '\\n" +\n  "'.join(lines)]:
+        (kind, start, end), = secrets_in(text)
+        assert kind == "private_key" and text[start:end].startswith(lines[0]) and text[start:end].endswith(lines[-1])
+    for inner in [pem, "-----BEGIN CERTIFICATE-----\nAAAA\n-----END CERTIFICATE-----\n" + pem]:
+        again = base64.b64encode(inner.encode()).decode()
+        assert secrets_in(f"tls.key: {again}\n") == [("encoded_key", 9, 9 + len(again))]
+    assert secrets_in(f'"first\\n{body}\\n"') == [("encoded_key", 8, 8 + len(body))]
+    assert secrets_in(json.dumps(pem.replace(lines[2], ""))) == []
+    assert secrets_in(base64.b64encode(pem.replace(lines[2], "").encode()).decode()) == []
+
+
 def test_signed_tokens_need_a_header_with_an_algorithm():
     assert [k for k, *_ in secrets_in(f"see {TOKEN} there")] == ["signed_token"]
     assert secrets_in("see eyJhIjoxfQ.eyJhIjoxfQ.abc there") == []
