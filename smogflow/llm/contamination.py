@@ -18,10 +18,18 @@ from smogflow.llm.personal_data import let
 from smogflow.sources.tables import read_table
 
 
+# Scripts that put no spaces between words.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsBopomofo}\p{IsYi}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+
+
 def shingles(text: Column, words: int, join: str) -> Column:
-    """``join`` (an SQL function's name) of every run of ``words`` lower-case words; none for shorter texts."""
+    """``join`` (an SQL function's name) of every run of ``words`` lower-case words; none for shorter texts.
+
+    In scripts without spaces each character counts as a word.
+    """
     run = lambda ws, i: F.call_function(join, *[F.get(ws, i + k) for k in range(words)])
-    tokens = F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
+    spaced = F.when(text.rlike(UNSPACED), F.regexp_replace(text, UNSPACED, " $0 ")).otherwise(text)
+    tokens = F.array_remove(F.split(F.lower(spaced), r"[^\p{L}\p{N}]+"), "")
     return let(tokens, lambda ws: F.when(F.size(ws) >= words, F.transform(
         F.sequence(F.lit(0), F.size(ws) - words), lambda i: run(ws, i))))
 
@@ -44,8 +52,9 @@ def sketches(items: DataFrame, words: int, share: float) -> DataFrame:
 def find_contamination(docs: DataFrame, items: DataFrame, words: int = 5, share: float = 0.8) -> DataFrame:
     """(doc_id, item_id, containment) wherever a document holds at least ``share`` of an item's shingles.
 
-    Items of fewer than ``words`` words (null ones included) are too short to
-    prove a leak and match nothing. Repeated items or documents are reported
+    Items of fewer than ``words`` words, or characters in scripts without
+    spaces (null ones included), are too short to prove a leak and match
+    nothing. Repeated items or documents are reported
     once under their id; documents without an id are reported under null.
     """
     sketch = stored(sketches(items, words, share), "sketches")

@@ -27,3 +27,11 @@ def test_items_inside_documents_of_any_length(spark, odd_rows):
     assert got == {k: v for k, v in want.items() if v >= 0.8} and (None, 7) in got
     assert find_contamination(documents(spark, rows).limit(0), table).count() == 0
     assert find_contamination(documents(spark, rows), table.limit(0)).count() == 0
+
+
+def test_items_in_scripts_without_spaces(spark):
+    items = {1: "水在标准大气压下的沸点是多少度", 2: "日本で一番高い山はどこですか", 3: "ประเทศไทยมีกี่จังหวัด", 4: "水是什么"}
+    rows = [(i, f"前面还有别的文字{text}后面也有 and more", "a") for i, text in items.items()] + [(9, "这里只有完全不同的一句话而已", "a")]
+    table = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    got = sorted((r.doc_id, r.item_id, r.containment) for r in find_contamination(documents(spark, rows), table).collect())
+    assert got == [(1, 1, 1.0), (2, 2, 1.0), (3, 3, 1.0)]
