@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogflow.session import new_work_dir
@@ -23,11 +23,21 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     Later steps then start from files that every executor can read, also
     after the executor that computed them is lost.
     """
-    path = new_work_dir(rows.sparkSession, name)
-    rows.write.parquet(path)
+    return written(rows, new_work_dir(rows.sparkSession, name))
+
+
+def written(rows: DataFrame, path: str, compression: str = "snappy") -> DataFrame:
+    """Write ``rows`` to the new folder ``path`` and read them back."""
+    rows.write.option("compression", compression).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a work folder that this run has made and no longer reads."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
+
+
 def map_texts(docs: DataFrame, keep: list[str], text: str,
               work: Callable[[list[str]], list[tuple]], made: str) -> DataFrame:
     """Columns ``keep`` of every row beside what ``work`` makes of its text (null counts as empty).
