@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,7 +24,10 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     Later steps then start from files that every executor can read, also
     after the executor that computed them is lost.
     """
-    return written(rows, new_work_dir(rows.sparkSession, name))
+    path = new_work_dir(rows.sparkSession, name)
+    for paths in _noted:
+        paths.append(path)
+    return written(rows, path)
 
 
 def written(rows: DataFrame, path: str, compression: str = "snappy") -> DataFrame:
@@ -38,6 +42,21 @@ def discard(spark: SparkSession, path: str) -> None:
     place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
 
 
+_noted: list[list[str]] = []
+
+
+@contextmanager
+def work_tables_discarded(spark: SparkSession) -> Iterator[None]:
+    """Deletes what ``stored`` has written inside the block when the block ends; by then nothing may read it any more."""
+    _noted.append(paths := [])
+    try:
+        yield
+    finally:
+        _noted.remove(paths)
+        for path in paths:
+            discard(spark, path)
+
+
 def map_texts(docs: DataFrame, keep: list[str], text: str,
               work: Callable[[list[str]], list[tuple]], made: str) -> DataFrame:
     """Columns ``keep`` of every row beside what ``work`` makes of its text (null counts as empty).

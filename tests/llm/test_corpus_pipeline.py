@@ -41,6 +41,30 @@ def test_documents_with_null_or_equal_ids(spark):
     assert sorted((r.doc_id or 0, r.text) for r in docs.collect()) == sorted([(0, t) for t in clean[:4]] + [(7, t) for t in clean[4:]])
 
 
+def test_further_columns_of_any_name_pass_through(spark):
+    root = data_dir("sf0.001")
+    rows = [(i, made_up_text(i, 300), "a") for i in range(3)] + [(3, made_up_text(0, 300), "a")]
+    names = ["given_id", "place", "doc", "file", "row", "component_id", "size", "begin", "part", "_metadata"]
+    docs = documents(spark, rows).selectExpr("*", *[f"concat('{n} of ', doc_id) `{n}`" for n in names], "'own' taken", "'own' first_slot")
+    for name, stage in corpus_pipeline.STAGES:
+        docs = stored(stage(spark, docs, root), "stage")
+    found = docs.collect()
+    assert sorted(r.doc_id for r in found) == [0, 1, 2]
+    assert all(r[n] == f"{n} of {r.doc_id}" for r in found for n in names) and all(0 < r.taken <= 600 for r in found)
+
+
+def test_empty_tables_and_long_texts(spark):
+    root = data_dir("sf0.001")
+    docs = documents(spark, [])
+    for name, stage in corpus_pipeline.STAGES:
+        docs = stored(stage(spark, docs, root), "stage")
+    assert docs.count() == 0
+    docs = documents(spark, [(1, made_up_text(1, 200_000), "a"), (2, made_up_text(2, 200_000), "a"), (3, made_up_text(2, 200_000), "b")])
+    for name, stage in corpus_pipeline.STAGES:
+        docs = stored(stage(spark, docs, root), "stage")
+    assert {r.doc_id: len(r.text) for r in docs.collect()} == {i: len(made_up_text(i, 200_000)) for i in (1, 2)}
+
+
 def test_all_stages_in_turn(spark):
     root = data_dir("sf0.001")
     mixed = corpus_pipeline.run(spark, root)
