@@ -25,7 +25,8 @@ from smogflow.sources.tables import read_table
 SPACE = "▁"  # stands for a blank in pieces
 WORDS = re.compile(f"{SPACE}*[^{SPACE}\n\t]+|{SPACE}+|[\n\t]")
 NO_RANK = np.iinfo(np.int32).max
-CHARACTERS_REMEMBERED = 8_000_000
+CHARACTERS_REMEMBERED = 2_000_000
+TEXTS_AT_ONCE = 100
 
 # A byte that is no part of valid UTF-8 becomes one replacement character, each for itself.
 codecs.register_error("each_byte", lambda e: ("�" * (e.end - e.start), e.end))
@@ -151,6 +152,9 @@ class PieceModel:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, begin and end included, as little-endian unsigned 32-bit integers."""
+        return [ids for i in range(0, len(texts), TEXTS_AT_ONCE) for ids in self.encode_some(texts[i:i + TEXTS_AT_ONCE])]
+
+    def encode_some(self, texts: list[str]) -> list[bytes]:
         split = [WORDS.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
         if self.remembered > CHARACTERS_REMEMBERED:
             self.known, self.remembered = {}, 0
