@@ -149,7 +149,7 @@ def compact_days(spark: SparkSession, root: str, days: list[str] | None = None,
                                  f"{day_col} string, messages long, files_before long, files_after long")
 
 
-def append_new_messages(batch: DataFrame, root: str, batch_id: int, day_col: str = "folder_day",
+def append_new_messages(batch: DataFrame, root: str, batch_id: int | str, day_col: str = "folder_day",
                         key: tuple[str, ...] = ("partition", "offset")) -> None:
     """Append the messages of a micro-batch that their day doesn't hold yet, so a replay adds none twice.
 

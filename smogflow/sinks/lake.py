@@ -11,10 +11,12 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+OUTSIDE = "rows for days outside the replaced set"
+
 
 def day_path(root: str, day: str, day_col: str = "day") -> str:
     return f"{root.rstrip('/')}/{day_col}={day}"
@@ -27,19 +29,21 @@ def replace_days(df: DataFrame, root: str, days: list[str] | None = None, day_co
     ``days`` defaults to the days present in ``df``. Returns the days written.
     Tasks write their own files for each day they hold; rows are not shuffled
     by day, so a day holding most of the rows is still written by many tasks.
+    ``df`` is computed once: the write itself notes the days it meets.
     """
-    spark = df.sparkSession
-    present = [r[0] for r in df.select(day_col).distinct().collect()]
-    if days is None:
-        days = present
-    days = sorted(set(days))
-    unknown = sorted(set(present) - set(days))
-    if unknown:
-        raise ValueError(f"rows for days outside the replaced set: {unknown[:5]}")
-    if present:
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    spark, found = df.sparkSession, Observation()
+    rows = df if days is None else df.withColumn(day_col, F.when(F.col(day_col).isin(*days), F.col(day_col)).otherwise(
+        F.raise_error(F.concat(F.lit(f"{OUTSIDE}: "), F.coalesce(day_col, F.lit("null"))))))
+    try:
+        (rows.observe(found, F.collect_set(day_col).alias("days")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .option("maxRecordsPerFile", max_records_per_file)
          .partitionBy(day_col).parquet(root))
+    except Exception as error:
+        if OUTSIDE in str(error):
+            raise ValueError(f"{OUTSIDE}; nothing was replaced") from error
+        raise
+    present = found.get["days"]
+    days = sorted(set(present if days is None else days))
     empty_schema = T.StructType([f for f in df.schema.fields if f.name != day_col])
     emptied = set(days) - set(present)
     if emptied:

@@ -36,6 +36,11 @@ class ServingTable:
         return self.format in FILE_FORMATS
 
 
+def batch_name(writer: str, batch_id: int) -> str:
+    """Names a micro-batch among those of all streams; ``writer`` is the stream's checkpoint folder."""
+    return f"w{hashlib.sha256(writer.encode()).hexdigest()[:16]}-{batch_id}"
+
+
 def write_batch(table: ServingTable, batch: DataFrame, batch_id: int, writer: str = "") -> None:
     """Write one micro-batch; replaying the same batch of the same writer overwrites, never duplicates.
 
@@ -43,9 +48,9 @@ def write_batch(table: ServingTable, batch: DataFrame, batch_id: int, writer: st
     checkpoint, whose batches count from 0 again, leaves earlier rows alone.
     """
     if table.is_files:
-        name = hashlib.sha256(writer.encode()).hexdigest()[:16]
+        name = batch_name(writer, batch_id).split("-")[0]
         (batch.write.mode("overwrite").format(table.format).options(**table.options)
-         .save(f"{table.path.rstrip('/')}/writer=w{name}/batch_id={batch_id}"))
+         .save(f"{table.path.rstrip('/')}/writer={name}/batch_id={batch_id}"))
     else:
         batch.write.mode("append").format(table.format).options(**table.options).save()
 
@@ -71,14 +76,6 @@ def read_table(spark: SparkSession, table: ServingTable, schema=None) -> DataFra
         *[F.col(c) if c in table.key else F.col(f"_v.{c}").alias(c) for c in rows.columns])
 
 
-def read_latest_by_key(spark: SparkSession, table: ServingTable, key: list[str]) -> DataFrame:
-    """Current rows of an upsert log: per key, the row from the latest batch."""
-    df = spark.read.format(table.format).options(**table.options).load(table.path)
-    rest = [c for c in df.columns if c not in key and c not in ("batch_id", "writer")]
-    latest = F.max(F.struct(F.col("batch_id").cast("long").alias("_b"), *rest))
-    return df.groupBy(*key).agg(latest.alias("_v")).select(*key, *[F.col(f"_v.{c}").alias(c) for c in rest])
-
-
 def serving_table_scan(spark: SparkSession, fmt: str, path: str | None = None, options: dict | None = None) -> DataFrame:
     """Read the whole measurement serving table through a format and options."""
     return read_table(spark, ServingTable(fmt, path, dict(options or {})))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -31,6 +32,15 @@ def test_replace_days_rewrites_only_listed_days(spark):
     assert got == [(9, "20250301")]
 
 
+def test_rows_of_other_days_replace_nothing(spark):
+    root = _root(spark, "outside")
+    df = spark.createDataFrame([(1, "20250301"), (3, "20250302")], "v int, day string")
+    lake.replace_days(df, root)
+    with pytest.raises(ValueError):
+        lake.replace_days(df.withColumn("v", F.lit(7)), root, ["20250301"])
+    assert sorted(tuple(r) for r in lake.read_dataset(spark, root).select("v", "day").collect()) == [(1, "20250301"), (3, "20250302")]
+
+
 def test_day_scan_prunes_partitions(spark):
     root = _root(spark, "pruned")
     df = spark.createDataFrame([(1, "20250301"), (2, "20250302")], "v int, day string")
