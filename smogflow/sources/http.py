@@ -9,10 +9,13 @@ sent and are masked in redirects and errors, so they never enter rows.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from urllib.error import HTTPError
 from urllib.parse import quote_plus, urlencode, urljoin, urlsplit
 from urllib.request import HTTPRedirectHandler, Request, build_opener
 
+from smogflow.sources.storage import BLOCK
+
 
 class NoRedirects(HTTPRedirectHandler):
     """Leaves a redirect to the caller, who records where it leads."""
@@ -33,20 +36,52 @@ class HttpTransport:
             text = text.replace(quote_plus(secret), "***").replace(secret, "***")
         return text
 
-    def get(self, url: str, timeout: float, context: dict) -> tuple[int, str | None, bytes]:
+    def opened(self, url: str, timeout: float) -> tuple:
+        """The answer to a request as (status, location, body still to be read)."""
         parts = urlsplit(url)
         if parts.scheme not in ("http", "https"):
             raise ValueError("only http and https addresses are fetched")
         own = self.credentials.get(parts.hostname, {}) if parts.scheme == "https" else {}
         sent = parts._replace(query="&".join(filter(None, [parts.query, urlencode(own)])), fragment="").geturl()
         try:
-            with self.opener.open(Request(sent), timeout=timeout) as answer:
-                return answer.status, None, answer.read()
+            answer = self.opener.open(Request(sent), timeout=timeout)
+            return answer.status, None, answer
         except HTTPError as answer:
             location = answer.headers.get("Location")
-            return answer.code, location and self.masked(urljoin(url, location)), answer.read()
+            return answer.code, location and self.masked(urljoin(url, location)), answer
+        except Exception as error:
+            raise self.failure(error) from None
+
+    def failure(self, error: Exception) -> ConnectionError:
+        return ConnectionError(self.masked(f"{type(error).__name__}: {error}"))
+
+    def get(self, url: str, timeout: float, context: dict) -> tuple[int, str | None, bytes]:
+        status, location, body = self.opened(url, timeout)
+        try:
+            with body:
+                return status, location, body.read()
         except Exception as error:
-            raise ConnectionError(self.masked(f"{type(error).__name__}: {error}")) from None
+            raise self.failure(error) from None
+
+    def stream(self, url: str, timeout: float) -> tuple[int, str | None, Iterator[bytes]]:
+        """As ``get``, but the body comes in blocks, read as they are asked for; one cut short is an error."""
+        status, location, body = self.opened(url, timeout)
+
+        def blocks() -> Iterator[bytes]:
+            stated, size = body.headers.get("Content-Length"), 0
+            try:
+                with body:
+                    while block := body.read(BLOCK):
+                        size += len(block)
+                        yield block
+            except Exception as error:
+                raise self.failure(error) from None
+            if stated is not None and size != int(stated):
+                raise ConnectionError(f"{size} of {stated} bytes arrived")
+
+        if status != 200:
+            body.close()
+        return status, location, blocks()
 
 
 class BulkIndexTransport:

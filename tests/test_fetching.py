@@ -9,6 +9,7 @@ from urllib.error import HTTPError, URLError
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from smogflow.plans.hourly_jobs import fetch_hourly_days
 from smogflow.sources.fetch import fetch_all, fetch_one
@@ -16,7 +17,7 @@ from smogflow.sources.http import BulkIndexTransport, HttpTransport
 
 
 class Answer(io.BytesIO):
-    status = 200
+    status, headers = 200, {}
 
 
 class Opener:
@@ -39,6 +40,15 @@ def redirect(url, target):
     return HTTPError(url, 302, "moved", headers, io.BytesIO(b""))
 
 
+def test_a_streamed_body_that_is_cut_short_is_an_error():
+    opener = Opener(lambda url: b"0123456789")
+    status, location, blocks = HttpTransport(opener=opener).stream("https://files.example/x", 1)
+    assert (status, location, b"".join(blocks)) == (200, None, b"0123456789")
+    opener.open = lambda request, timeout: type("Cut", (Answer,), {"headers": {"Content-Length": "11"}})(b"0123456789")
+    with pytest.raises(ConnectionError, match="10 of 11 bytes"):
+        list(HttpTransport(opener=opener).stream("https://files.example/x", 1)[2])
+
+
 def test_credentials_go_to_their_host_only_and_never_come_back():
     def answer(url):  # the key is made up for the test
         if "/start" in url:
