@@ -83,6 +83,31 @@ def station_register_match(readings: DataFrame, register: DataFrame) -> DataFram
             .withColumn("distance_km", F.round(haversine_km("lat", "lon", "own_lat", "own_lon"), 3)).drop("own_lon", "own_lat"))
 
 
+def hour_series(hours: DataFrame, longest_gap: int = 2) -> DataFrame:
+    """Every hour from a series' first to its last measurement, with gaps of at most ``longest_gap`` hours filled.
+
+    A filled value lies on the straight line between the measurements around
+    its gap; the hours of longer gaps have none. Periods that don't start on
+    the hour are left out.
+    """
+    measured = counted_hours(hours).withColumn("second", utc_ntz_to_epoch("period_start")).where(
+        (F.expr("pmod(second, 3600)") == 0) & (F.date_trunc("second", "period_start").cast("timestamp_ntz") == F.col("period_start")))
+    series = Window.partitionBy("code_station", "nom_poll").orderBy("second")
+    between = (measured.withColumn("next", F.lead("second").over(series)).withColumn("next_value", F.lead("value").over(series))
+               .withColumn("steps", F.coalesce((F.col("next") - F.col("second")).cast("long"), F.lit(3600)) / 3600)
+               .withColumn("step", F.explode(F.expr("sequence(0L, bigint(steps) - 1)"))))
+    short = F.col("steps") - 1 <= longest_gap
+    line = F.col("value") + (F.col("next_value") - F.col("value")) * F.col("step") / F.col("steps")
+    return between.select(
+        "code_station", "nom_poll", epoch_to_utc_ntz(F.col("second") + 3600 * F.col("step")).alias("period_start"),
+        F.when(F.col("step") == 0, F.col("value")).when(short, line).alias("value"),
+        F.when(F.col("step") == 0, "measured").when(short, "filled").otherwise("missing").alias("origin"))
+
+
+def run_hour_series(spark: SparkSession, root: str) -> DataFrame:
+    return hour_series(read_table(spark, root, "station_hours"))
+
+
 def run_exceedance_alerts(spark: SparkSession, root: str) -> DataFrame:
     return exceedance_alerts(read_table(spark, root, "station_hours"))
 
