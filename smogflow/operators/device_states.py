@@ -60,11 +60,11 @@ def run_device_period_stats(spark: SparkSession, root: str) -> DataFrame:
 
 # Reference SQL (DuckDB) over device_messages, for tests: every column but the approximate quantiles
 DEVICE_PERIOD_EXACT_SQL = DEVICE_DAILY_STATS_SQL.split("SELECT device, strftime")[0] + """
-, d AS (SELECT device, temp, CAST(event_time AS DATE) AS date FROM t WHERE event_time IS NOT NULL)
+, dated AS (SELECT device, temp, CAST(event_time AS DATE) AS date FROM t WHERE event_time IS NOT NULL)
 , s AS (
-  SELECT device, temp, 'week' AS period, CAST(date_trunc('week', date) AS DATE) AS start FROM d
-  UNION ALL SELECT device, temp, 'month', CAST(date_trunc('month', date) AS DATE) FROM d
-  UNION ALL SELECT device, temp, 'all', min(date) OVER (PARTITION BY device) FROM d
+  SELECT device, temp, 'week' AS period, CAST(date_trunc('week', date) AS DATE) AS start FROM dated
+  UNION ALL SELECT device, temp, 'month', CAST(date_trunc('month', date) AS DATE) FROM dated
+  UNION ALL SELECT device, temp, 'all', min(date) OVER (PARTITION BY device) FROM dated
 )
 SELECT device, period, strftime(start, '%Y-%m-%d') AS period_start, count(*) AS messages,
        avg(temp) AS temp_mean, min(temp) AS temp_min, max(temp) AS temp_max

@@ -9,11 +9,13 @@ sent and are masked in redirects and errors, so they never enter rows.
 from __future__ import annotations
 
 import json
+import time
 from collections.abc import Iterator
 from urllib.error import HTTPError
 from urllib.parse import quote_plus, urlencode, urljoin, urlsplit
 from urllib.request import HTTPRedirectHandler, Request, build_opener
 
+from smogflow.sources.downloads import BUSY, PAUSES
 from smogflow.sources.storage import BLOCK
 
 
@@ -92,7 +94,8 @@ class BulkIndexTransport:
     """
 
     def __init__(self, base_url: str, headers: dict[str, str] | None = None, version_col: str | None = None,
-                 timeout: float = 60.0, opener=None):
+                 timeout: float = 60.0, opener=None, pauses: tuple[float, ...] = PAUSES):
+        self.pauses = pauses
         self.base_url, self.headers, self.version_col = base_url.rstrip("/"), headers or {}, version_col
         self.timeout, self.opener = timeout, opener or build_opener()
 
@@ -104,15 +107,42 @@ class BulkIndexTransport:
             return False
 
     def send(self, chunk) -> list[tuple[str, str | None]]:
+        """Outcome of each document; those that the service is too busy for are sent again after growing pauses.
+
+        A document whose column ``_deleted`` is true is removed from the index.
+        """
+        documents, outcomes = chunk.to_pylist(), [("rejected", "the service stayed busy")] * chunk.num_rows
+        due = list(range(len(documents)))
+        for pause in (*self.pauses, None):
+            later = []
+            for place, (status, error) in zip(due, self.answers([dict(documents[i]) for i in due])):
+                if status in BUSY:
+                    later.append(place)
+                elif status < 300 or (self.version_col and status == 409) or (documents[place].get("_deleted") and status == 404):
+                    outcomes[place] = ("indexed", None)
+                else:
+                    outcomes[place] = ("rejected", json.dumps(error))
+            due = later
+            if not due or pause is None:
+                break
+            time.sleep(pause)
+        return outcomes
+
+    def answers(self, documents: list[dict]) -> list[tuple[int, object]]:
+        """Status and error of each document in one request."""
         lines = []
-        for document in chunk.to_pylist():
-            action = {"_index": document.pop("_index"), "_id": document.pop("_id")}
+        for document in documents:
+            action, deleted = {"_index": document.pop("_index"), "_id": document.pop("_id")}, document.pop("_deleted", False)
             if self.version_col:
                 action |= {"version": document.pop(self.version_col), "version_type": "external_gte"}
-            lines += [json.dumps({"index": action}), json.dumps(document, default=str)]
+            lines += [json.dumps({"delete": action})] if deleted else [json.dumps({"index": action}), json.dumps(document, default=str)]
         request = Request(f"{self.base_url}/_bulk", ("\n".join(lines) + "\n").encode(),
                           self.headers | {"Content-Type": "application/x-ndjson"}, method="POST")
-        with self.opener.open(request, timeout=self.timeout) as answer:
-            results = [item["index"] for item in json.load(answer)["items"]]
-        return [("indexed", None) if r["status"] < 300 or (self.version_col and r["status"] == 409)
-                else ("rejected", json.dumps(r.get("error"))) for r in results]
+        try:
+            with self.opener.open(request, timeout=self.timeout) as answer:
+                results = [next(iter(item.values())) for item in json.load(answer)["items"]]
+        except HTTPError as error:
+            if error.code not in BUSY:
+                raise
+            return [(error.code, None)] * len(documents)
+        return [(r["status"], r.get("error")) for r in results]
