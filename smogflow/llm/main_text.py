@@ -5,7 +5,9 @@ of text to tags; the ratios are smoothed over neighbouring blocks and split
 into two clusters, and the dense one marks the content. The smallest element
 that holds most of the marked text is the article, or the <article> around it.
 Without one, what stands beside that element belongs to the article too,
-unless it is boilerplate. Menus, forms, adverts and the like are left out.
+unless it is boilerplate. Menus, forms, adverts and the like are left out, by
+their tags and class names; but density has the last word, so a name never
+removes the element that holds the article.
 """
 
 from __future__ import annotations
@@ -26,11 +28,13 @@ EMPTY = set("area base br col embed hr img input link meta param source track wb
 HIDDEN = set("script style noscript template head title svg math iframe object canvas audio video select textarea".split())
 BOILERPLATE = set("nav footer aside form button dialog menu".split())
 ARTICLE = {"article", "main"}
+FOREIGN = {"svg", "math"}
 # Words in class, id and role attributes that name parts beside the article.
 SIDE_WORDS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|sidebar|side|aside|footer|header|masthead|"
+    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|sidebar|side|aside|footer|"
     r"cookies?|consent|gdpr|notice|popup|modal|overlay|newsletter|subscribe|signup|login|comments?|disqus|repl(?:y|ies)|"
     r"respond|share|sharing|social|related|recommend\w*|widget|toolbar|search|contentinfo|complementary|dialog|alert)(?=$|[\s_-])", re.I)
+HEADER_WORDS = re.compile(r"(?:^|[\s_-])(?:header|masthead)(?=$|[\s_-])", re.I)  # inside an article they name its own head
 # A start tag of these ends an open element of the same group.
 SIBLINGS = {**dict.fromkeys(["li"], {"li"}), **dict.fromkeys(["dt", "dd"], {"dt", "dd"}), "tr": {"tr", "td", "th"},
             "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -40,6 +44,7 @@ CONTAINERS = set("article aside body div footer form header html main nav sectio
 SPACE = re.compile(r"\s+")
 LEGAL = re.compile(r"^\W*(?:©|\(c\)|copyright\b)|\ball rights reserved\b", re.I)
 LEGAL_CHARS = 300
+HEAD_BLOCKS = 3  # a part beside the dense text may be a headline, an introduction and a byline
 
 
 class Blocks(HTMLParser):
@@ -47,7 +52,8 @@ class Blocks(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.parents, self.tags, self.dropped = [-1], ["html"], [False]
+        self.parents, self.tags = [-1], ["html"]
+        self.hidden, self.side = [False], [False]  # never shown; by its name no part of an article
         self.in_article, self.in_link = [False], [False]
         self.open = [0]
         self.blocks: list[tuple[int, str, int]] = []
@@ -93,18 +99,20 @@ class Blocks(HTMLParser):
             return
         around = self.open[-1]
         names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-        side = tag in HIDDEN | BOILERPLATE or tag == "header" and not self.in_article[around]
-        side |= tag not in ARTICLE | {"html", "body"} and bool(names and SIDE_WORDS.search(names))
-        side |= any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
+        side = tag in BOILERPLATE or tag == "header" and not self.in_article[around]
+        if names and tag not in ARTICLE | {"html", "body"}:
+            side |= bool(SIDE_WORDS.search(names) or not self.in_article[around] and HEADER_WORDS.search(names))
         self.parents.append(around)
         self.tags.append(tag)
-        self.dropped.append(self.dropped[around] or side)
+        self.side.append(side)
+        self.hidden.append(self.hidden[around] or tag in HIDDEN or any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs))
         self.in_article.append(self.in_article[around] or tag in ARTICLE)
         self.in_link.append(self.in_link[around] or tag == "a")
         self.open.append(len(self.tags) - 1)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)  # HTML ignores the slash
+        if tag not in FOREIGN:  # elsewhere HTML ignores the slash
+            self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
         self.count += 1
@@ -115,7 +123,7 @@ class Blocks(HTMLParser):
                 return None
 
     def handle_data(self, data: str) -> None:
-        if not self.dropped[self.open[-1]]:
+        if not self.hidden[self.open[-1]]:
             self.text.append(data)
             if self.in_link[self.open[-1]]:
                 self.link_chars += len(SPACE.sub(" ", data).strip())
@@ -139,13 +147,53 @@ def dense(ratios: np.ndarray) -> np.ndarray:
     return ratios >= threshold
 
 
+def text_held(page: Blocks, marked: np.ndarray) -> np.ndarray:
+    """Characters of marked blocks in each element, those of its children included."""
+    held = np.zeros(len(page.tags))
+    np.add.at(held, [element for element, _, _ in page.blocks], [len(text) * m for (_, text, _), m in zip(page.blocks, marked)])
+    for element in range(len(held) - 1, 0, -1):  # parents come before their children
+        held[page.parents[element]] += held[element]
+    return held
+
+
+def density_marks(page: Blocks) -> np.ndarray:
+    return dense(smoothed(np.array([len(text) / count for _, text, count in page.blocks])))
+
+
+def drop_sides(page: Blocks) -> None:
+    """Remove the blocks of elements that are no part of an article by their names.
+
+    The names don't count for an element with half of the dense text around the
+    page's first article, or its first headline if it has none; nor for any
+    with half of it where nothing dense would remain.
+    """
+    marked = density_marks(page)
+    held, first = text_held(page, marked), next((page.tags.index(t) for t in ("article", "main", "h1") if t in page.tags), 0)
+    side, large = np.array(page.side), held >= held[0] / 2
+    while first > 0:
+        side[first] &= not large[first]
+        first = page.parents[first]
+
+    def kept() -> list[int]:
+        dropped = side.copy()
+        for element in range(1, len(dropped)):
+            dropped[element] |= dropped[page.parents[element]]
+        return [n for n, (element, _, _) in enumerate(page.blocks) if not dropped[element]]
+
+    numbers = kept()
+    if not any(marked[n] for n in numbers):
+        side &= ~large
+        numbers = kept()
+    page.blocks, page.linked = [page.blocks[n] for n in numbers], [page.linked[n] for n in numbers]
+
+
 def blocks_around(page: Blocks, content: int, marked: np.ndarray) -> list[int]:
     """Numbers of the blocks in ``content`` and of those beside it that belong to the same article.
 
     Each element around ``content`` adds its own blocks and its other
-    children, except parts that are mostly links or a legal line. The first
-    element that adds nothing else ends the article, unless dense text is
-    still to come.
+    children, except parts that are mostly links, have many blocks but none
+    that is dense, or are a legal line below all dense text. The first element
+    that adds nothing else ends the article, unless dense text is still to come.
     """
     path, element = set(), content
     while element >= 0:
@@ -164,10 +212,13 @@ def blocks_around(page: Blocks, content: int, marked: np.ndarray) -> list[int]:
             level, part = (top, (top, number)) if top in path else (page.parents[top], (top, -1))
             levels.setdefault(level, {}).setdefault(part, []).append(number)
 
+    end = max(np.flatnonzero(marked), default=0)
+
     def is_text(part: list[int]) -> bool:
         size = sum(len(page.blocks[n][1]) for n in part)
-        legal = size < LEGAL_CHARS and any(LEGAL.search(page.blocks[n][1]) for n in part)
-        return 2 * sum(page.linked[n] for n in part) <= size and not legal
+        legal = part[0] > end and size < LEGAL_CHARS and any(LEGAL.search(page.blocks[n][1]) for n in part)
+        sparse = len(part) > HEAD_BLOCKS and not any(marked[n] for n in part)
+        return 2 * sum(page.linked[n] for n in part) <= size and not legal and not sparse
 
     texts = {level: [n for part in parts.values() if is_text(part) for n in part] for level, parts in levels.items()}
     last_dense = min((level for level, found in texts.items() if any(marked[n] for n in found)), default=content)
@@ -184,26 +235,27 @@ def main_text(html: str, most: float = 0.8) -> str:
     page.feed(html)
     page.close()
     page.end_block()
+    if page.blocks:
+        drop_sides(page)
     if not page.blocks:
         return ""
-    lengths = np.array([len(text) for _, text, _ in page.blocks], float)
-    marked = dense(smoothed(lengths / [count for _, _, count in page.blocks]))
-    held = np.zeros(len(page.tags))
-    np.add.at(held, [element for element, _, _ in page.blocks], lengths * marked)
-    for element in range(len(held) - 1, 0, -1):  # parents come before their children
-        held[page.parents[element]] += held[element]
+    marked = density_marks(page)
+    held = text_held(page, marked)
     content = max(e for e in range(len(held)) if held[e] >= most * held[0] and (page.tags[e] in CONTAINERS or e == 0))
-    around = content
-    while around > 0 and page.tags[around] not in ARTICLE:
-        around = page.parents[around]
-    if around <= 0:
+    around = [content]
+    while around[-1] > 0:
+        around.append(page.parents[around[-1]])
+    articles = [e for e in around if page.tags[e] in ARTICLE]
+    if not articles:
         return "\n\n".join(page.blocks[n][1] for n in blocks_around(page, content, marked))
-    content = around
-    inside = np.zeros(len(held), bool)
-    inside[content] = True
-    for element in range(content + 1, len(held)):
-        inside[element] = inside[page.parents[element]]
-    return "\n\n".join(text for element, text, _ in page.blocks if inside[element])
+    # The innermost article counts whole; what is around it in an outer one counts but for links and other articles.
+    inner, outer = np.zeros(len(held), bool), np.zeros(len(held), bool)
+    inner[articles[0]] = outer[articles[-1]] = True
+    for element in range(articles[-1] + 1, len(held)):
+        inner[element] |= inner[page.parents[element]]
+        outer[element] |= outer[page.parents[element]] and (page.tags[element] not in ARTICLE or element in articles)
+    return "\n\n".join(text for (element, text, _), links in zip(page.blocks, page.linked)
+                       if inner[element] or outer[element] and 2 * links <= len(text))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
