@@ -3,7 +3,9 @@
 Every passage of a text is compared with licence templates by the cosine of
 their term weights, with document frequencies counted over all files. Passages
 are lines, blocks, sentences and all runs of terms as long as a template, so a
-notice is also found amid other words. A file
+notice is also found amid other words. Related licences differ in a word or a
+version; a passage must have those of its template and none of another's. An
+SPDX line names its licence outright. A file
 without a notice of its own takes the licence of the nearest directory above
 it that holds a licence file.
 """
@@ -22,23 +24,45 @@ from smogflow.llm.common import map_texts, stored
 
 # Customary notices, and the opening terms of licences that are copied whole.
 TEMPLATES = {
+    "AGPL-3.0": ["This work is licensed under the GNU Affero General Public License, version 3.",
+                 "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public "
+                 "License as published by the Free Software Foundation, either version 3 of the License"],
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License. "
         "You may obtain a copy of the License at"],
+    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License."],
     "BSD-3-Clause": [
+        "Licensed under the BSD 3-Clause License.",
         "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
         "conditions are met"],
     "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.",
                      "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
+    "CC-BY-NC-ND-4.0": ["Licensed under CC BY-NC-ND 4.0.",
+                        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License."],
+    "CC-BY-NC-SA-4.0": ["Licensed under CC BY-NC-SA 4.0.",
+                        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."],
+    "CC-BY-ND-4.0": ["Licensed under CC BY-ND 4.0.",
+                     "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."],
+    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.",
+                     "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
     "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2.",
                 "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
                 "License as published by the Free Software Foundation; either version 2 of the License"],
     "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.",
                 "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
                 "License as published by the Free Software Foundation, either version 3 of the License"],
+    "ISC": ["Licensed under the ISC License.",
+            "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+            "provided that the above copyright notice and this permission notice appear in all copies."],
+    "LGPL-2.1": ["This work is licensed under the GNU Lesser General Public License, version 2.1.",
+                 "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
+                 "License as published by the Free Software Foundation; either version 2.1 of the License"],
+    "LGPL-3.0": ["This work is licensed under the GNU Lesser General Public License, version 3.",
+                 "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
+                 "License as published by the Free Software Foundation, either version 3 of the License"],
     "MIT": ["Released under the MIT License.", "Licensed under the MIT License.",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation "
             "files (the Software), to deal in the Software without restriction"],
@@ -46,6 +70,13 @@ TEMPLATES = {
 }
 TERM = re.compile(r"[a-z0-9]+(?:[.-][a-z0-9]+)*")
 SENTENCE_END = re.compile(r"(?<=[.!?;])\s+|\n[^\S\n]*\n")
+SPDX = re.compile(r"SPDX-License-Identifier:[ \t]*([A-Za-z0-9.+-]+(?:[ \t]+(?:AND|OR|WITH)[ \t]+[A-Za-z0-9.+-]+)*)")
+# Parts of a licence's name that tell it from its relatives. Those in OWN_WORDS also occur in any text.
+NAME_PART = re.compile(r"lesser|affero|by(-\w+)*|attribution(-\w+)*|[23]-clause|isc|mit|apache|mozilla|\d(\.\d)?")
+OWN_WORDS = re.compile(r"by|attribution|\d(\.\d)?")
+# The opening of the BSD licences is the same; only the longer one has this clause.
+BSD, THIRD_CLAUSE = "BSD-3-Clause", re.compile(r"neither the name|names? of .{0,200}may not be used to endorse", re.I | re.S)
+REDISTRIBUTION = re.compile(r"redistribution\s+and\s+use\s+in\s+source\s+and\s+binary", re.I)
 LICENCE_FILE = r"(?i)(?:^|/)(?:licen[cs]e|copying|unlicense)(?:[._-][^/]*)?$"
 
 
@@ -75,6 +106,8 @@ class Matcher:
             for notice in notices:
                 counts = Counter(terms(notice))
                 self.templates.append((licence, {t: n * weights[t] for t, n in counts.items()}, self.length(counts, 0), counts.total()))
+        self.parts = [frozenset(t for t in template if NAME_PART.fullmatch(t)) for _, template, _, _ in self.templates]
+        self.foreign = frozenset(t for parts in self.parts for t in parts if not OWN_WORDS.fullmatch(t))
         self.telling = frozenset(t for _, template, size, _ in self.templates for t in self.telling_terms(template, size))
 
     def telling_terms(self, template: dict[str, float], size: float) -> list[str]:
@@ -101,8 +134,9 @@ class Matcher:
         if not counts or known < self.least * length:  # no template can have a greater cosine than this share
             return 0.0, None
         vector = {t: n * self.weights[t] for t, n in counts.items()}
+        named = self.foreign & counts.keys()
         scores = ((sum(w * vector.get(t, 0.0) for t, w in template.items()) / (size * length), licence)
-                  for licence, template, size, _ in self.templates)
+                  for (licence, template, size, _), parts in zip(self.templates, self.parts) if parts <= counts.keys() and named <= parts)
         return max((s for s in scores if s[0] >= self.least), default=(0.0, None))
 
     def best_run(self, found: list[str], best: tuple[float, str | None]) -> tuple[float, str | None]:
@@ -129,6 +163,8 @@ class Matcher:
 
     def licence_of(self, text: str) -> tuple[str | None, float]:
         """The best match of the text's lines, blocks between empty lines, sentences and runs of terms, and of the whole."""
+        if stated := SPDX.search(text):
+            return " ".join(stated[1].split()), 1.0
         all_terms = terms(text)
         if self.telling.isdisjoint(all_terms):
             return None, 0.0
@@ -144,6 +180,8 @@ class Matcher:
             best = max(best, self.best(*self.counted(found)), key=lambda x: x[0])
         if best[0] < 1 - 1e-9:
             best = self.best_run(all_terms, best)
+        if best[1] == BSD and REDISTRIBUTION.search(text) and not THIRD_CLAUSE.search(text):
+            return "BSD-2-Clause", min(1.0, best[0])
         return best[1], min(1.0, best[0])
 
 
