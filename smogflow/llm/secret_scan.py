@@ -28,13 +28,17 @@ FURTHER_KINDS = ["private_key", "encoded_key", "signed_token"]
 KINDS = BASE_KINDS + FURTHER_KINDS
 
 # In JSON and source code, line breaks and slashes are escaped, once or more, and a text may be put together from quoted lines.
-ESCAPED_BREAK = r"""\\+[nrt]|\\+(?=[/\n\r])|["'`][\s+.,]*+["'`]"""
-ARMOURED_KEY = re.compile(rf"-----BEGIN ((?:[A-Z]+ )*)PRIVATE KEY-----((?:[A-Za-z0-9+/=\s]|{ESCAPED_BREAK})++)-----END \1PRIVATE KEY-----")
+# In replies to a mail, each line begins with '>'.
+ESCAPED_BREAK = r"""\\+[nrt]|\\+(?=[/\n\r])|["'`][\s+.,]*+["'`]|(?<=[\s>])>"""
+# Lines such as 'DEK-Info: ...' may stand before the key; that one names the cipher of an encrypted key.
+KEY_HEADERS = r"(?:[\s>]*[A-Za-z][A-Za-z-]*: [^\n]*\n)*+"
+ARMOURED_KEY = re.compile(rf"-----BEGIN ((?:[A-Z]+ )*)PRIVATE KEY-----({KEY_HEADERS})((?:[A-Za-z0-9+/=\s]|{ESCAPED_BREAK})++)-----END \1PRIVATE KEY-----")
 # The letter of an escaped line break isn't part of the run after it.
 ENCODED = re.compile(r"(?:(?<![A-Za-z0-9+/_-])(?!(?<=\\)[nrt])|(?<=\\[nrt]))(?:[0-9A-Fa-f]{64,}+|[A-Za-z0-9+/_-]{64,}+={0,2})(?![A-Za-z0-9+/_=-])")
+WRAPPED = re.compile(r"(?<![A-Za-z0-9+/=_-])(?:[A-Za-z0-9+/]{60,80}+\r?\n[ \t]*+)++[A-Za-z0-9+/]++={0,2}(?![A-Za-z0-9+/=_-])")
 SIGNED = re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]++\.[A-Za-z0-9_-]++\.[A-Za-z0-9_-]*+")
 
-INTEGER, OCTETS, SEQUENCE = 0x02, 0x04, 0x30
+INTEGER, OCTETS, NAME, SEQUENCE = 0x02, 0x04, 0x06, 0x30
 
 
 def decoded(text: str) -> bytes:
@@ -68,12 +72,17 @@ def der_parts(data: bytes) -> list[tuple[int, bytes]] | None:
 
 
 def armoured_keys(text: str) -> list[re.Match]:
-    """The armoured private keys of a text whose body decodes to a key."""
-    return [m for m in ARMOURED_KEY.finditer(text) if is_private_key(decoded(re.sub(ESCAPED_BREAK, "", m[2])))]
+    """The armoured private keys of a text whose body decodes to a key, or to whole blocks of the cipher it names."""
+    found = []
+    for m in ARMOURED_KEY.finditer(text):
+        data = decoded(re.sub(ESCAPED_BREAK, "", "\n" + m[3]))
+        if is_private_key(data) or "DEK-Info:" in m[2] and data and len(data) % 8 == 0:
+            found.append(m)
+    return found
 
 
 def is_private_key(data: bytes) -> bool:
-    """Whether the bytes are a private key in a PKCS#1, PKCS#8, SEC1 or OpenSSH encoding, or a text with an armoured one."""
+    """Whether the bytes are a private key in a PKCS#1, DSA, PKCS#8 (also encrypted), SEC1 or OpenSSH encoding, or a text with an armoured one."""
     if b"PRIVATE KEY-----" in data:
         return bool(armoured_keys(data.decode("latin-1")))
     if data.startswith(b"openssh-key-v1\x00"):
@@ -83,9 +92,11 @@ def is_private_key(data: bytes) -> bool:
         return False
     parts = der_parts(outer[0][1]) or []
     tags = [t for t, _ in parts]
+    if tags == [SEQUENCE, OCTETS]:  # the cipher with its settings, then the encrypted key
+        return [t for t, _ in der_parts(parts[0][1]) or []] == [NAME, SEQUENCE]
     if tags[:1] != [INTEGER] or len(parts[0][1]) != 1:
         return False
-    return (len(tags) >= 9 and set(tags[:9]) == {INTEGER}
+    return ((len(tags) >= 9 or len(tags) == 6) and set(tags[:9]) == {INTEGER}
             or tags[1:3] == [SEQUENCE, OCTETS] and bool(der_parts(parts[1][1]))
             or tags[1:2] == [OCTETS] and parts[0][1] == b"\x01" and len(parts[1][1]) >= 20)
 
@@ -105,7 +116,10 @@ def secrets_in(text: str) -> list[tuple[str, int, int]]:
     found = [(m.start(), 0, m.end()) for m in ASSIGNED.finditer(text) if len(m[2]) >= 8]
     found += [(m.start(), 1, m.end()) for m in ACCESS_KEY.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    found += [(m.start(), 3, m.end()) for m in armoured_keys(text)]
+    armoured = [(m.start(), 3, m.end()) for m in armoured_keys(text)]
+    found += armoured
+    found += [(m.start(), 4, m.end()) for m in WRAPPED.finditer(text)
+              if is_private_key(decoded(m[0])) and not any(a < m.start() < b for a, _, b in armoured)]
     found += [(m.start(), 4, m.end()) for m in ENCODED.finditer(text) if is_private_key(decoded(m[0]))]
     found += [(m.start(), 5, m.end()) for m in SIGNED.finditer(text) if is_signed_token(m[0])]
     return [(KINDS[kind], start, end) for start, kind, end in sorted(found)]

@@ -51,6 +51,22 @@ def test_keys_in_strings_and_encoded_twice():
     assert secrets_in(base64.b64encode(pem.replace(lines[2], "").encode()).decode()) == []
 
 
+def test_further_forms_of_keys():
+    wrapped = lambda data: "\n".join(base64.b64encode(data).decode()[i:i + 64] for i in range(0, 4 * len(data) // 3 + 4, 64)).strip()
+    armoured = lambda name, body, head="": f"-----BEGIN {name}PRIVATE KEY-----\n{head}{body}\n-----END {name}PRIVATE KEY-----"
+    dsa = der(0x30, der(2, b"\0") + b"".join(der(2, bytes([i]) * 40) for i in range(1, 6)))
+    cipher = der(0x30, der(6, b"12345") + der(0x30, der(4, b"salt")))
+    encrypted = der(0x30, cipher + der(4, bytes(range(160))))
+    info = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00112233\n\n"
+    for text in [armoured("DSA ", wrapped(dsa)), armoured("ENCRYPTED ", wrapped(encrypted)), armoured("RSA ", wrapped(bytes(range(160))), info),
+                 armoured("RSA ", wrapped(KEY), "Comment: mine\n")]:
+        for shown in (text, "> " + text.replace("\n", "\n> "), ">> " + text.replace("\n", "\n>> ")):
+            assert [k for k, *_ in secrets_in(shown)] == ["private_key"], shown
+    assert secrets_in(f"key:\n{wrapped(KEY)}\n") == [("encoded_key", 5, 5 + len(wrapped(KEY)))]
+    assert secrets_in(f"key:\n{wrapped(KEY[:-9])}\n") == [] == secrets_in(armoured("RSA ", wrapped(bytes(range(160)))))
+    assert secrets_in(wrapped(der(0x30, der(0x30, der(6, b"12345") + der(5, b"")) + der(4, bytes(200))))) == []  # a signed digest
+
+
 def test_signed_tokens_need_a_header_with_an_algorithm():
     assert [k for k, *_ in secrets_in(f"see {TOKEN} there")] == ["signed_token"]
     assert secrets_in("see eyJhIjoxfQ.eyJhIjoxfQ.abc there") == []
