@@ -58,10 +58,10 @@ def test_a_damaged_day_is_an_error_and_a_missing_one_is_empty(spark):
 
 def test_one_day_of_exports_opens_no_other_day(spark):
     root = f"{new_work_dir(spark, 'exports')}-{uuid.uuid4().hex[:6]}"
-    for day in ("20250301", "20250302"):
-        spark.createDataFrame([("nom_poll;valeur",), ("NO2;1",), ("O3;2",)], "t string").coalesce(1).write.text(f"{root}/day={day}")
+    for day in ("20250301", "20250302"):  # a file that is opened adds its own column to the result
+        spark.createDataFrame([(f"nom_poll;valeur;only_{day}",), ("NO2;1;x",), ("O3;2;x",)], "t string").coalesce(1).write.text(f"{root}/day={day}")
     lines = read_station_csv(spark, root, days=["20250302"])
-    assert all("day=20250302" in f for f in lines.inputFiles())
+    assert "only_20250302" in lines.columns and "only_20250301" not in lines.columns
     assert sorted((r.day, r.line_no, r.valeur) for r in lines.collect()) == [("20250302", 1, "1"), ("20250302", 2, "2")]
     assert read_station_csv(spark, root, days=["20250401"]).count() == 0
 
