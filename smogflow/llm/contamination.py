@@ -22,15 +22,16 @@ from smogflow.sources.tables import read_table
 UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsBopomofo}\p{IsYi}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 
 
-def shingles(text: Column, words: int, join: str) -> Column:
-    """``join`` (an SQL function's name) of every run of ``words`` lower-case words; none for shorter texts.
+def words_of(text: Column) -> Column:
+    """The lower-case words of a text; in scripts without spaces each character counts as one."""
+    spaced = F.when(text.rlike(UNSPACED), F.regexp_replace(text, UNSPACED, " $0 ")).otherwise(text)
+    return F.array_remove(F.split(F.lower(spaced), r"[^\p{L}\p{N}]+"), "")
 
-    In scripts without spaces each character counts as a word.
-    """
+
+def shingles(text: Column, words: int, join: str) -> Column:
+    """``join`` (an SQL function's name) of every run of ``words`` words; none for shorter texts."""
     run = lambda ws, i: F.call_function(join, *[F.get(ws, i + k) for k in range(words)])
-    spaced = F.when(text.rlike(UNSPACED), F.regexp_replace(text, UNSPACED, " $0 ")).otherwise(text)
-    tokens = F.array_remove(F.split(F.lower(spaced), r"[^\p{L}\p{N}]+"), "")
-    return let(tokens, lambda ws: F.when(F.size(ws) >= words, F.transform(
+    return let(words_of(text), lambda ws: F.when(F.size(ws) >= words, F.transform(
         F.sequence(F.lit(0), F.size(ws) - words), lambda i: run(ws, i))))
 
 
@@ -54,7 +55,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, words: int = 5, share:
 
     Items of fewer than ``words`` words, or characters in scripts without
     spaces (null ones included), are too short to prove a leak and match
-    nothing. Repeated items or documents are reported
+    nothing here; ``find_phrases`` looks for them. Repeated items or documents are reported
     once under their id; documents without an id are reported under null.
     """
     sketch = stored(sketches(items, words, share), "sketches")
@@ -70,6 +71,29 @@ def find_contamination(docs: DataFrame, items: DataFrame, words: int = 5, share:
             .groupBy("doc_id", "item_id").agg(F.max("containment").alias("containment")))
 
 
+def find_phrases(docs: DataFrame, items: DataFrame, words: int = 5) -> DataFrame:
+    """(doc_id, item_id) wherever a document holds the whole of an item that has fewer than ``words`` words.
+
+    Such an item may be a common phrase, so a match is a hint and no proof of a
+    leak. Items without a word match nothing. Repeated items or documents are
+    reported once under their id.
+    """
+    phrases = stored(items.select("item_id", words_of(F.col("text")).alias("ws"))
+                     .where((F.size("ws") > 0) & (F.size("ws") < words))
+                     .select("item_id", F.size("ws").alias("n"), F.array_join("ws", " ").alias("phrase")).distinct(), "phrases")
+    lengths = [n for (n,) in phrases.select("n").distinct().orderBy("n").collect()]
+    if not lengths:
+        return docs.select("doc_id").join(phrases.select("item_id"), F.lit(False))
+    runs = [F.transform(F.coalesce(shingles(F.col("text"), n, "array"), F.array()), lambda r: F.array_join(r, " ")) for n in lengths]
+    held = docs.select("doc_id", F.explode(F.array_distinct(F.concat(*runs))).alias("phrase"))
+    return held.join(phrases, "phrase").select("doc_id", "item_id").distinct()
+
+
 def run_contamination(spark: SparkSession, root: str) -> DataFrame:
-    """Find every document that holds at least 80% of a benchmark item's five-word shingles."""
-    return find_contamination(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+    """Find every document that holds at least 80% of a benchmark item's five-word shingles, or a shorter item as a whole.
+
+    ``whole_phrase`` marks the latter.
+    """
+    docs, items = read_table(spark, root, "documents"), read_table(spark, root, "benchmark")
+    return find_contamination(docs, items).withColumn("whole_phrase", F.lit(False)).unionByName(
+        find_phrases(docs, items).select("*", F.lit(1.0).alias("containment"), F.lit(True).alias("whole_phrase")))

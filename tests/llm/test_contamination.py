@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import re
 
-from smogflow.llm.contamination import find_contamination
+from smogflow.llm.contamination import find_contamination, find_phrases
 from tests.llm.conftest import documents, made_up_text
 
 
@@ -35,3 +35,13 @@ def test_items_in_scripts_without_spaces(spark):
     table = spark.createDataFrame(list(items.items()), "item_id long, text string")
     got = sorted((r.doc_id, r.item_id, r.containment) for r in find_contamination(documents(spark, rows), table).collect())
     assert got == [(1, 1, 1.0), (2, 2, 1.0), (3, 3, 1.0)]
+
+
+def test_items_too_short_for_shingles_are_found_whole(spark, odd_rows):
+    items = {1: "Blue whale", 2: "42", 3: "水是什么", 4: "one two three four five", 5: None, 6: " ?! ", 7: "the end of it", 8: "blue, WHALE!"}
+    texts = {101: "A blue whale: 42 tons", 102: "blue or whale", 103: "我问水是什么吗", 104: "one two three four five", 105: "142 blue-whale", 106: "the end of"}
+    rows = [*odd_rows, *((i, t, "a") for i, t in texts.items()), (101, texts[101], "a")]
+    table = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    found = sorted(tuple(r) for r in find_phrases(documents(spark, rows, "phrase"), table).collect())
+    assert found == [(101, 1), (101, 2), (101, 8), (103, 3), (105, 1), (105, 8)]
+    assert find_phrases(documents(spark, rows), table.where("item_id = 4")).count() == 0
