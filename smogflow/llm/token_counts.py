@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 from collections.abc import Callable
 from functools import lru_cache
 
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogflow.llm.common import map_texts, stored
-from smogflow.session import new_work_dir
+from smogflow.session import checkpoint_dir
 from smogflow.sources.tables import read_table
 
 CACHE_SCHEMA = "tokenizer string, digest binary, n_tokens long"
@@ -78,17 +79,18 @@ def with_token_counts(docs: DataFrame, tokenizer: str, cache: str, by_word: bool
     """doc_id, n_bytes and n_tokens of every document; new counts are appended to the folder ``cache``.
 
     ``tokenizer`` is a file that every executor has under the same path. Null
-    and empty texts have no tokens; repeated rows come back as given.
+    and empty texts have no tokens; repeated rows come back as given. Each run
+    writes to a folder of its own in the cache, so runs may overlap.
     """
-    spark, version = docs.sparkSession, tokenizer_version(tokenizer)
-    spark.createDataFrame([], CACHE_SCHEMA).write.mode("append").parquet(cache)
+    spark, version, run = docs.sparkSession, tokenizer_version(tokenizer), f"{cache}/run={uuid.uuid4().hex}"
+    spark.createDataFrame([], CACHE_SCHEMA).write.parquet(run)
     digests = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
                           content_digest(F.col("text")).alias("digest"))
     counts = lambda: spark.read.schema(CACHE_SCHEMA).parquet(cache).where(F.col("tokenizer") == version)
     texts = docs.select(content_digest(F.col("text")).alias("digest"), F.coalesce("text", F.lit("")).alias("text"))
     misses = texts.join(counts(), "digest", "left_anti").dropDuplicates(["digest"])
     encoded = map_texts(misses, ["digest"], "text", lambda ts: [(n,) for n in count_tokens(ts, tokenizer, by_word)], "n_tokens long")
-    encoded.select(F.lit(version).alias("tokenizer"), "digest", "n_tokens").write.mode("append").parquet(cache)
+    encoded.select(F.lit(version).alias("tokenizer"), "digest", "n_tokens").write.mode("append").parquet(run)
     # Runs that met the same new text at the same time each stored its count. The single counts are
     # written, because a join of two plain tables can split the rows of a text with very many copies.
     single = stored(counts().groupBy("digest").agg(F.max("n_tokens").alias("n_tokens")), "single-counts")
@@ -96,8 +98,11 @@ def with_token_counts(docs: DataFrame, tokenizer: str, cache: str, by_word: bool
         "doc_id", "n_bytes", "n_tokens")
 
 
-def run_token_counts(spark: SparkSession, root: str, most_tokens: int = 2048) -> DataFrame:
-    """Count every document's tokens and mark those over the limit of a training sequence."""
+def run_token_counts(spark: SparkSession, root: str, most_tokens: int = 2048, cache: str | None = None) -> DataFrame:
+    """Count every document's tokens and mark those over the limit of a training sequence.
+
+    Without ``cache`` the counts are kept in the shared checkpoint folder, so that the next run finds them.
+    """
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    counted = with_token_counts(read_table(spark, root, "documents"), tokenizer, new_work_dir(spark, "token-counts"), by_word=True)
+    counted = with_token_counts(read_table(spark, root, "documents"), tokenizer, cache or f"{checkpoint_dir(spark)}/token-counts", by_word=True)
     return counted.withColumn("over_limit", F.col("n_tokens") > most_tokens)

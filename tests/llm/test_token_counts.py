@@ -6,8 +6,9 @@ import uuid
 import pytest
 
 from smogflow.llm import token_counts
-from smogflow.llm.token_counts import with_token_counts
+from smogflow.llm.token_counts import run_token_counts, with_token_counts
 from smogflow.session import checkpoint_dir
+from tests.conftest import data_dir
 from tests.llm.conftest import documents, made_up_text
 
 TEXTS = ["It's 12 o'clock", "<|endoftext|> a<|startoftext|>B", "é É ß İ \x1c\x1d x　y", "ΑΣ Σ", "\n\n", "日本語 text", made_up_text(1, 5000)]
@@ -33,3 +34,10 @@ def test_only_distinct_misses_are_encoded(spark):
     again = with_token_counts(documents(spark, [(4, "c", "x"), (5, "new one", "x")]), path, cache, True)
     assert {r.doc_id: r.n_tokens for r in again.collect()} == {4: 1, 5: 2} and stored() == 3
     assert with_token_counts(documents(spark, []), path, cache, True).count() == 0 and stored() == 3
+
+
+def test_a_second_run_over_the_same_documents_encodes_nothing(spark):
+    kept = lambda: spark.read.parquet(f"{checkpoint_dir(spark)}/token-counts").count()
+    first = sorted(run_token_counts(spark, data_dir("sf0.001")).collect())
+    after_first = kept()
+    assert sorted(run_token_counts(spark, data_dir("sf0.001")).collect()) == first and kept() == after_first > 0
