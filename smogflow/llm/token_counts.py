@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogflow.llm.common import map_texts, stored
-from smogflow.session import checkpoint_dir
+from smogflow.session import new_work_dir
 from smogflow.sources.tables import read_table
 
 CACHE_SCHEMA = "tokenizer string, digest binary, n_tokens long"
@@ -101,8 +101,8 @@ def with_token_counts(docs: DataFrame, tokenizer: str, cache: str, by_word: bool
 def run_token_counts(spark: SparkSession, root: str, most_tokens: int = 2048, cache: str | None = None) -> DataFrame:
     """Count every document's tokens and mark those over the limit of a training sequence.
 
-    Without ``cache`` the counts are kept in the shared checkpoint folder, so that the next run finds them.
+    Pass the same folder ``cache`` each time to encode only texts that no earlier run has met; without one every text is encoded.
     """
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    counted = with_token_counts(read_table(spark, root, "documents"), tokenizer, cache or f"{checkpoint_dir(spark)}/token-counts", by_word=True)
+    counted = with_token_counts(read_table(spark, root, "documents"), tokenizer, cache or new_work_dir(spark, "token-counts"), by_word=True)
     return counted.withColumn("over_limit", F.col("n_tokens") > most_tokens)

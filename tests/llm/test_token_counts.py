@@ -36,8 +36,10 @@ def test_only_distinct_misses_are_encoded(spark):
     assert with_token_counts(documents(spark, []), path, cache, True).count() == 0 and stored() == 3
 
 
-def test_a_second_run_over_the_same_documents_encodes_nothing(spark):
-    kept = lambda: spark.read.parquet(f"{checkpoint_dir(spark)}/token-counts").count()
-    first = sorted(run_token_counts(spark, data_dir("sf0.001")).collect())
+def test_a_second_run_with_the_same_cache_encodes_nothing(spark):
+    cache = f"{checkpoint_dir(spark)}/counts-{uuid.uuid4().hex}"
+    run = lambda: sorted(run_token_counts(spark, data_dir("sf0.001"), cache=cache).collect())
+    kept = lambda: spark.read.parquet(cache).count()
+    first = run()
     after_first = kept()
-    assert sorted(run_token_counts(spark, data_dir("sf0.001")).collect()) == first and kept() == after_first > 0
+    assert run() == first and kept() == after_first > 0
