@@ -23,30 +23,35 @@ POLLUTANT_COMPONENTS = {"NO2": "no2", "O3": "o3", "PM10": "pm10", "PM2.5": "pm2_
 CELL_DEGREES = (1, 10, 60, 180)
 
 
+def half_chord(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+    """SQL for half the straight line between two points in degrees on a sphere of radius 1."""
+    return f"""sqrt(pow(sin(radians({lat2} - {lat1}) / 2), 2)
+        + cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lon2} - {lon1}) / 2), 2))"""
+
+
 def haversine_km(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:
     """Great-circle distance on a 6371 km sphere between two columns' points in degrees; null if one is missing."""
-    half_chord = F.expr(f"""sqrt(pow(sin(radians({lat2} - {lat1}) / 2), 2)
-        + cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lon2} - {lon1}) / 2), 2))""")
-    return 2 * EARTH_RADIUS_KM * F.asin(F.when(half_chord > 1, 1.0).otherwise(half_chord))
+    half = F.expr(half_chord(lat1, lon1, lat2, lon2))
+    return 2 * EARTH_RADIUS_KM * F.asin(F.when(half > 1, 1.0).otherwise(half))
 
 
-def grid_cell(width: int) -> tuple[str, str]:
-    """SQL for the row and column of the cell, ``width`` degrees wide, that holds (lon, lat)."""
-    return f"int(floor((lat + 90) / {width}))", f"int(pmod(floor((lon + 180) / {width}), {360 // width}))"
+def grid_cell(width: int | str) -> tuple[str, str]:
+    """SQL for the row and column of the cell, ``width`` degrees wide (or as wide as that column says), that holds (lon, lat)."""
+    return f"int(floor((lat + 90) / {width}))", f"int(pmod(floor((lon + 180) / {width}), 360 / {width}))"
 
 
-def in_cells_around(places: DataFrame, width: int) -> DataFrame:
+def in_cells_around(places: DataFrame, width: int | str) -> DataFrame:
     """Each place once in its own and in every neighbouring grid cell."""
     row, column = grid_cell(width)
     return (places.withColumn("row", F.expr(f"explode(sequence({row} - 1, {row} + 1))"))
             .withColumn("column", F.expr(f"""explode(array_distinct(
-                transform(array(-1, 0, 1), i -> pmod({column} + i, {360 // width}))))""")))
+                transform(array(-1, 0, 1), i -> int(pmod({column} + i, 360 / {width})))))""")))
 
 
-def reach_km(width: int) -> Column:
+def reach_km(width: int | str) -> Column:
     """No place outside the cells around (lon, lat) is closer than this: a cell's width along either axis."""
-    return F.lit(float("inf")) if width == CELL_DEGREES[-1] else F.expr(
-        f"{EARTH_RADIUS_KM} * asin(sin(radians({width})) * cos(radians(lat)))")
+    return F.expr(f"""if({width} = {CELL_DEGREES[-1]}, double('infinity'),
+        {EARTH_RADIUS_KM} * asin(sin(radians({width})) * cos(radians(lat))))""")
 
 
 def nearest_points(locations: DataFrame, points: DataFrame) -> DataFrame:

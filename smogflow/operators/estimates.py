@@ -4,14 +4,18 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smogflow.operators.comparison import CELL_DEGREES, grid_cell, haversine_km, in_cells_around, reach_km
+from smogflow.operators.comparison import EARTH_RADIUS_KM, grid_cell, half_chord, in_cells_around, reach_km
 from smogflow.operators.stations import STATION_DAILY_MEANS_SQL, station_daily_means
 from smogflow.session import new_work_dir
 from smogflow.sources.tables import monitoring_points, read_table, station_readings
 
+# Widths in degrees of grid cells, each twice the one before; the last covers the globe.
+WIDTHS = [180 / 2 ** k for k in range(13, -1, -1)]
+CROWD = 2.5  # stations in a station's cell, on average, that make a cell wide enough to begin with
+
 
 def placed_daily_means(readings: DataFrame, register: DataFrame) -> DataFrame:
     """Daily station means with the place where the register has the station on that day.
@@ -28,45 +32,61 @@ def placed_daily_means(readings: DataFrame, register: DataFrame) -> DataFrame:
             .select("code_station", "nom_poll", "local_date", "mean_value", "entry.lon", "entry.lat"))
 
 
+def first_widths(means: DataFrame) -> DataFrame:
+    """For each level the narrowest cells that hold a few stations, so that a point meets few more than it needs."""
+    row, column = grid_cell("width")
+    cells = (means.select("level", "lat", "lon", F.explode(F.array(*map(F.lit, WIDTHS))).alias("width"))
+             .groupBy("level", "width", F.expr(row), F.expr(column)).agg(F.count("*").alias("n")))
+    crowds = cells.groupBy("level", "width").agg((F.sum(F.col("n") * F.col("n")) / F.sum("n")).alias("crowd"))
+    return crowds.groupBy("level").agg(F.coalesce(F.min(F.when(F.col("crowd") >= CROWD, F.col("width"))), F.lit(WIDTHS[-1])).alias("width"))
+
+
 def pollution_estimates(means: DataFrame, points: DataFrame, neighbours: int = 3) -> DataFrame:
     """Every point's level of each pollutant on each day with a station value.
 
     The estimate is the mean of the nearest stations' values weighted by the
     inverse square of their distance, which counts as 1 km at least. Points
-    meet the stations in the grid cells around them. Once enough stations are
-    closer than any outside these cells can be, the estimate is final; the
-    others go on to wider cells. The list of days that every point needs is
-    bounded by pollutants and days, not by rows.
+    meet the stations in the grid cells around them, which are the narrower the
+    more stations have a value. Once enough stations are closer than any
+    outside these cells can be, the estimate is final; the others go on to
+    cells twice as wide. A point gets the stations around it as one list, so
+    that pairs of points and stations are never shuffled. The list of days that
+    every point needs is bounded by pollutants and days, not by rows.
     """
     spark, work = points.sparkSession, new_work_dir(points.sparkSession, "estimates")
     # As one column, so that values without a pollutant's name match each other too.
     level = F.struct("nom_poll", "local_date").alias("level")
     means.select("code_station", level, "mean_value", "lon", "lat").write.parquet(f"{work}/means")
     means = spark.read.parquet(f"{work}/means")
-    wanted = means.agg(F.collect_set("level")).scalar()
-    points.select("location_id", "lat", "lon", F.explode(wanted).alias("level")).write.parquet(f"{work}/wanted")
-    left, found = spark.read.parquet(f"{work}/wanted"), []
-    key = ["location_id", "lat", "lon", "level"]
-    nearest_first = Window.partitionBy(*key).orderBy(F.col("km").asc_nulls_last(), "code_station")
-    for width in CELL_DEGREES:
-        row, column = grid_cell(width)
-        stations = in_cells_around(means, width).withColumnsRenamed({"lat": "station_lat", "lon": "station_lon"})
-        near = (left.withColumn("row", F.expr(row)).withColumn("column", F.expr(column))
-                .join(stations, ["level", "row", "column"], "left")
-                .withColumn("km", haversine_km("lat", "lon", "station_lat", "station_lon"))
-                .withColumn("place", F.row_number().over(nearest_first)).where(F.col("place") <= neighbours)
-                .withColumn("weight", F.when(F.col("km").isNotNull(), F.pow(F.greatest("km", F.lit(1.0)), F.lit(-2.0)))))
-        (near.groupBy(*key).agg(F.try_divide(F.sum(F.col("weight") * F.col("mean_value")), F.sum("weight")).alias("estimate"),
-                                F.count("km").alias("stations"), F.min("km").alias("nearest_km"), F.max("km").alias("farthest_km"))
-         .withColumn("final", F.lit(width == CELL_DEGREES[-1])
-                     | F.coalesce((F.col("stations") == neighbours) & (F.col("farthest_km") < reach_km(width)), F.lit(False)))
-         .write.parquet(f"{work}/{width}"))
-        searched = spark.read.parquet(f"{work}/{width}")
+    first_widths(means).write.parquet(f"{work}/widths")
+    widths, found = spark.read.parquet(f"{work}/widths"), []
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    left = points.select("location_id", "lat", "lon").repartition(tasks).select(
+        "*", F.inline(widths.agg(F.collect_list(F.struct("level", "width"))).scalar()))
+    stations = means.join(widths, "level")
+    row, column = grid_cell("width")
+    km = f"{2 * EARTH_RADIUS_KM}D * asin(least(1.0D, {half_chord('lat', 'lon', 's.lat', 's.lon')}))"
+    weight = "pow(greatest(s.km, 1.0D), -2.0D)"
+    total = lambda value: F.expr(f"aggregate(nearest, 0.0D, (sum, s) -> sum + {value})")
+    while True:
+        left = left.withColumn("row", F.expr(row)).withColumn("column", F.expr(column))
+        around = in_cells_around(stations, "width")
+        if found:  # few cells are left
+            around = around.join(left.select("level", "row", "column").distinct(), ["level", "row", "column"], "left_semi")
+        lists = around.groupBy("level", "row", "column").agg(
+            F.collect_list(F.struct("code_station", "mean_value", "lat", "lon")).alias("stations"))
+        near = left.join(lists, ["level", "row", "column"], "left").withColumn("nearest", F.slice(F.sort_array(F.expr(
+            f"transform(stations, s -> struct({km} AS km, s.code_station, s.mean_value))")), 1, neighbours))
+        (near.select("location_id", "lat", "lon", "level", "width", F.try_divide(total(f"{weight} * s.mean_value"), total(weight)).alias("estimate"),
+                     F.coalesce(F.array_size("nearest"), F.lit(0)).cast("long").alias("stations"), F.get("nearest", 0)["km"].alias("nearest_km"),
+                     ((F.col("width") == WIDTHS[-1]) | F.coalesce(F.get("nearest", neighbours - 1)["km"] < reach_km("width"), F.lit(False))).alias("final"))
+         .write.parquet(f"{work}/{len(found)}"))
+        searched = spark.read.parquet(f"{work}/{len(found)}")
         found.append(searched.where("final").select("location_id", "level.*", "estimate", "stations", "nearest_km"))
-        left = searched.where("not final").select(*key)
+        left = searched.where("not final").select("location_id", "lat", "lon", "level", F.expr("width * 2").alias("width"))
         if left.isEmpty():
-            break
-    return reduce(DataFrame.unionByName, found)
+            return reduce(DataFrame.unionByName, found)
+        stations = stations.withColumn("width", F.least(F.col("width") * 2, F.lit(WIDTHS[-1])))
 
 
 def run_location_pollution_estimates(spark: SparkSession, root: str) -> DataFrame:

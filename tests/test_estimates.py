@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from smogflow.operators.estimates import LOCATION_POLLUTION_ESTIMATES_SQL, pollution_estimates, run_location_pollution_estimates
+from smogflow.operators.estimates import LOCATION_POLLUTION_ESTIMATES_SQL, first_widths, pollution_estimates, run_location_pollution_estimates
 from tests.conftest import assert_same_rows
 
 
@@ -24,3 +24,10 @@ def test_no_station_values(spark):
     means = spark.createDataFrame([], "code_station string, nom_poll string, local_date string, mean_value double, lon double, lat double")
     points = spark.createDataFrame([(1, 2.0, 48.0)], "location_id long, lon double, lat double")
     assert pollution_estimates(means, points).count() == 0
+
+
+def test_points_meet_few_stations_however_many_there_are(spark):
+    places = lambda level, side: spark.range(side * side).selectExpr(
+        f"'{level}' level", f"2 + id % {side} / {side} lon", f"48 + floor(id / {side}) / {side} lat")
+    widths = dict(first_widths(places("dense", 100).union(places("sparse", 4)).union(places("single", 1))).collect())
+    assert 0.01 < widths["dense"] < 0.05 and 0.2 < widths["sparse"] < 1 and widths["single"] == 180
