@@ -33,8 +33,8 @@ def decode_device_messages(messages: DataFrame, keep=("partition", "offset")) ->
     """device, temp, humd, pres and an ``error`` column; failed messages have null fields.
 
     Also carries ``_event_text``, the raw first field, for callers that use
-    event time. The text is split once, behind a generator so that filters on
-    the result are not pushed below the split, and each measure typed once.
+    event time. The text is split once and each measure typed once, each step
+    behind a generator, so that filters on the result don't repeat them.
     """
     split = messages.select(*keep, F.inline(F.array(F.struct(
         F.col("value").isNull().alias("_null"), comma_fields(utf8_text("value")).alias("_f")))))
@@ -50,7 +50,7 @@ def decode_device_messages(messages: DataFrame, keep=("partition", "offset")) ->
     error = (F.when(F.col("_null"), F.lit("null_value"))
              .when(F.col("_n") != 5, F.lit("field_count"))
              .when(~numbers_ok, F.lit("bad_number")))
-    flagged = typed.select(*keep, "device", *MEASURES, "_event_text", error.alias("error"))
+    flagged = typed.select(*keep, F.inline(F.array(F.struct("device", *MEASURES, "_event_text", error.alias("error")))))
     ok = F.col("error").isNull()
     return flagged.select(*keep, *[F.when(ok, F.col(c)).alias(c) for c in ["device", *MEASURES]],
                           "error", F.when(ok, F.col("_event_text")).alias("_event_text"))
