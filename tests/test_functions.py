@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from smogflow.functions import ids, text, time
-from smogflow.operators.messages import decode_station_messages, encode_line, quoted_fields
+from smogflow.operators.messages import LINE_FIELDS_AFTER_POINT, decode_station_messages, encode_line, encode_lines, quoted_fields
 
 
 def _one(spark, expr, value, schema="x string"):
@@ -87,3 +87,16 @@ def test_plain_number(spark):
     assert _one(spark, text.plain_number(F.col("x")), 0.0005, "x double") == "0.0005"
     assert _one(spark, text.plain_number(F.col("x")), 49.1399, "x double") == "49.1399"
     assert _one(spark, text.plain_number(F.col("x")), -4.4207, "x double") == "-4.4207"
+
+
+def test_lines_are_encoded_in_steps_like_field_by_field(spark):
+    # Made-up export lines: plain, with texts that need quotes, and with missing or odd points.
+    cols = ["geo_point_2d", *LINE_FIELDS_AFTER_POINT]
+    rest = ["D", "C", "45001", "S", "FR1", "U", "F", "NO2", "8", "12.5", "µg/m3", "2022-05-14", "2022-05-14", "1", "2"]
+    rows = [["4.75, 45.5", *rest]] + [[p, *rest] for p in (None, "", " ", "4.75", "1,2,3", '"1",2')]
+    rows += [["4.75,45.5", *rest[:i], odd, *rest[i + 1:]] for i in (0, 7, 14) for odd in (None, "", " ", " a", "a ", "a b", "a,b", 'a"b', "a\nb", "a\rb")]
+    df = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], ", ".join(["line long", *(f"{c} string" for c in cols)]))
+    want = {r[0]: r[1].encode() for r in df.select("line", encode_line()).collect()}
+    assert {r[0]: bytes(r[1]) for r in encode_lines(df, "line").collect()} == want
+    checked = encode_lines(df, "line", point=F.initcap("geo_point_2d"))
+    assert checked._jdf.queryExecution().optimizedPlan().toString().count("initcap(") == 1
