@@ -100,3 +100,9 @@ def test_lines_are_encoded_in_steps_like_field_by_field(spark):
     assert {r[0]: bytes(r[1]) for r in encode_lines(df, "line").collect()} == want
     checked = encode_lines(df, "line", point=F.initcap("geo_point_2d"))
     assert checked._jdf.queryExecution().optimizedPlan().toString().count("initcap(") == 1
+
+
+def test_quoted_message_is_parsed_once(spark):
+    df = spark.createDataFrame([('a,"b, c",,"d""e"' + "," * 13,), ("," * 16,)], "t string").select(quoted_fields(F.col("t")).alias("f"))
+    assert [r["f"] for r in df.collect()] == [["a", "b, c", "", 'd"e'] + [""] * 13, [""] * 17]
+    assert df._jdf.queryExecution().optimizedPlan().toString().count("from_csv(") == 1
