location_pollution_estimates: send each station to four cells, not nine

Symptom: The search for the nearest stations shuffled many times the size of the tables, most of it copies of station values for neighbouring grid cells, in every round of the search.
Evidence: Over tables ten times sf0.1 the query wrote 411 MB of shuffle data; about 290 MB were station copies and 40 MB counts that only serve to choose cell widths.
Fix: Points look in overlapping blocks of two by two cells, so a station goes to four blocks at most; widths are chosen per pollutant instead of per day; station values are kept in station order, which compresses better.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1382 -> 961 s, shuffle 3.67 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.23 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 405 -> 305 MB; at 6 GB of input CPU 7129 -> 3848 s, shuffle 33.22 -> 12.69 GB, spill 3.90 -> 0.00 GB, read 1.98 -> 1.17 GB, longest task 72 -> 44 s, peak JVM execution memory of a task 671 -> 604 MB; with hot keys, at 1 GB of input CPU 1402 -> 1121 s, shuffle 3.67 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.23 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 405 -> 305 MB.

@@ -7,14 +7,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smogflow.operators.comparison import EARTH_RADIUS_KM, grid_cell, half_chord, in_cells_around, reach_km
+from smogflow.operators.comparison import EARTH_RADIUS_KM, grid_cell, half_chord
 from smogflow.operators.stations import STATION_DAILY_MEANS_SQL, station_daily_means
 from smogflow.session import new_work_dir
 from smogflow.sources.tables import monitoring_points, read_table, station_readings
 
-# Widths in degrees of grid cells, each twice the one before; the last covers the globe.
+# Widths in degrees of grid cells, each twice the one before; with the last, one block covers the globe.
 WIDTHS = [180 / 2 ** k for k in range(13, -1, -1)]
-CROWD = 2.5  # stations in a station's cell, on average, that make a cell wide enough to begin with
+WHOLE = f"width = {WIDTHS[-1]}"
+CROWD = 4  # stations in a station's cell, on average, that make a cell wide enough to begin with
 
 
 def placed_daily_means(readings: DataFrame, register: DataFrame) -> DataFrame:
@@ -33,53 +34,91 @@ def placed_daily_means(readings: DataFrame, register: DataFrame) -> DataFrame:
 
 
 def first_widths(means: DataFrame) -> DataFrame:
-    """For each level the narrowest cells that hold a few stations, so that a point meets few more than it needs."""
+    """For each level the narrowest cells that hold a few stations, so that a point meets few more than it needs.
+
+    With a column ``n``, a row stands for so many stations.
+    """
     row, column = grid_cell("width")
-    cells = (means.select("level", "lat", "lon", F.explode(F.array(*map(F.lit, WIDTHS))).alias("width"))
-             .groupBy("level", "width", F.expr(row), F.expr(column)).agg(F.count("*").alias("n")))
+    n = F.col("n") if "n" in means.columns else F.lit(1)
+    cells = (means.select("level", "lat", "lon", n.alias("n"), F.explode(F.array(*map(F.lit, WIDTHS))).alias("width"))
+             .groupBy("level", "width", F.expr(row), F.expr(column)).agg(F.sum("n").alias("n")))
     crowds = cells.groupBy("level", "width").agg((F.sum(F.col("n") * F.col("n")) / F.sum("n")).alias("crowd"))
     return crowds.groupBy("level").agg(F.coalesce(F.min(F.when(F.col("crowd") >= CROWD, F.col("width"))), F.lit(WIDTHS[-1])).alias("width"))
 
 
+def level_widths(means: DataFrame) -> DataFrame:
+    """Each level with the width of cells that suits its pollutant on an average day."""
+    pollutant = F.struct("level.nom_poll").alias("pollutant")
+    levels = means.select("level").distinct().select("level", pollutant)
+    places = means.groupBy(pollutant, "lat", "lon").agg(F.count("*").alias("values"))
+    usual = places.join(levels.groupBy("pollutant").agg(F.count("*").alias("days")), "pollutant").select(
+        F.col("pollutant").alias("level"), "lat", "lon", F.expr("values / days").alias("n"))
+    return levels.join(first_widths(usual).withColumnRenamed("level", "pollutant"), "pollutant").select("level", "width")
+
+
+def central_block() -> tuple[str, str, str]:
+    """SQL for the row and column of the block in which (lon, lat) is most central, and for its distance from the block's edge in km.
+
+    A block is two by two cells: that of its own row and column and those before. Points without a place get none.
+    """
+    row, column = "round((lat + 90) / width)", "round((lon + 180) / width)"
+    north, east = f"radians(width - abs(lat + 90 - {row} * width))", f"radians(width - abs(lon + 180 - {column} * width))"
+    return (f"int(if({WHOLE}, 0 * lat, {row}))", f"int(if({WHOLE}, 0 * lon, pmod({column}, 360 / width)))",
+            f"{EARTH_RADIUS_KM}D * least({north}, asin(sin({east}) * cos(radians(lat))))")
+
+
+def in_blocks(places: DataFrame) -> DataFrame:
+    """Each place once in every block that holds its cell."""
+    row, column = grid_cell("width")
+    return (places.where("lat IS NOT NULL AND lon IS NOT NULL")
+            .withColumn("row", F.expr(f"explode(if({WHOLE}, array(0), array({row}, {row} + 1)))"))
+            .withColumn("column", F.expr(f"explode(if({WHOLE}, array(0), array({column}, int(pmod({column} + 1, 360 / width)))))")))
+
+
 def pollution_estimates(means: DataFrame, points: DataFrame, neighbours: int = 3) -> DataFrame:
     """Every point's level of each pollutant on each day with a station value.
 
     The estimate is the mean of the nearest stations' values weighted by the
     inverse square of their distance, which counts as 1 km at least. Points
-    meet the stations in the grid cells around them, which are the narrower the
-    more stations have a value. Once enough stations are closer than any
-    outside these cells can be, the estimate is final; the others go on to
-    cells twice as wide. A point gets the stations around it as one list, so
-    that pairs of points and stations are never shuffled. The list of days that
-    every point needs is bounded by pollutants and days, not by rows.
+    meet the stations in one block of grid cells, which are the narrower the
+    more stations have a value. Blocks overlap, so that every point lies well
+    inside one, and a station goes to four at most. Once enough stations are
+    closer than the block's edge, the estimate is final; the other points go on
+    to cells twice as wide. A point gets the stations of its block as one list,
+    so that pairs of points and stations are never shuffled. The list of days
+    that every point needs is bounded by pollutants and days, not by rows.
     """
     spark, work = points.sparkSession, new_work_dir(points.sparkSession, "estimates")
     # As one column, so that values without a pollutant's name match each other too.
     level = F.struct("nom_poll", "local_date").alias("level")
-    means.select("code_station", level, "mean_value", "lon", "lat").write.parquet(f"{work}/means")
+    # In the stations' order, since repeated places and names take little room in files and shuffles.
+    (means.select("code_station", level, "mean_value", "lon", "lat").sortWithinPartitions("code_station", "level")
+     .write.parquet(f"{work}/means"))
     means = spark.read.parquet(f"{work}/means")
-    first_widths(means).write.parquet(f"{work}/widths")
+    level_widths(means).write.parquet(f"{work}/widths")
     widths, found = spark.read.parquet(f"{work}/widths"), []
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     left = points.select("location_id", "lat", "lon").repartition(tasks).select(
         "*", F.inline(widths.agg(F.collect_list(F.struct("level", "width"))).scalar()))
     stations = means.join(widths, "level")
-    row, column = grid_cell("width")
+    row, column, edge_km = central_block()
     km = f"{2 * EARTH_RADIUS_KM}D * asin(least(1.0D, {half_chord('lat', 'lon', 's.lat', 's.lon')}))"
     weight = "pow(greatest(s.km, 1.0D), -2.0D)"
     total = lambda value: F.expr(f"aggregate(nearest, 0.0D, (sum, s) -> sum + {value})")
     while True:
         left = left.withColumn("row", F.expr(row)).withColumn("column", F.expr(column))
-        around = in_cells_around(stations, "width")
-        if found:  # few cells are left
+        # Dealt out before they are listed, since lists made earlier would hold hardly more than one station.
+        around = in_blocks(stations).drop("width").repartition("level", "row", "column")
+        if found:  # few blocks are left
             around = around.join(left.select("level", "row", "column").distinct(), ["level", "row", "column"], "left_semi")
         lists = around.groupBy("level", "row", "column").agg(
             F.collect_list(F.struct("code_station", "mean_value", "lat", "lon")).alias("stations"))
         near = left.join(lists, ["level", "row", "column"], "left").withColumn("nearest", F.slice(F.sort_array(F.expr(
             f"transform(stations, s -> struct({km} AS km, s.code_station, s.mean_value))")), 1, neighbours))
+        enough = F.get("nearest", neighbours - 1)["km"] < F.expr(edge_km) - 1e-6  # a millimetre for rounding
         (near.select("location_id", "lat", "lon", "level", "width", F.try_divide(total(f"{weight} * s.mean_value"), total(weight)).alias("estimate"),
                      F.coalesce(F.array_size("nearest"), F.lit(0)).cast("long").alias("stations"), F.get("nearest", 0)["km"].alias("nearest_km"),
-                     ((F.col("width") == WIDTHS[-1]) | F.coalesce(F.get("nearest", neighbours - 1)["km"] < reach_km("width"), F.lit(False))).alias("final"))
+                     (F.expr(WHOLE) | F.coalesce(enough, F.lit(False))).alias("final"))
          .write.parquet(f"{work}/{len(found)}"))
         searched = spark.read.parquet(f"{work}/{len(found)}")
         found.append(searched.where("final").select("location_id", "level.*", "estimate", "stations", "nearest_km"))
