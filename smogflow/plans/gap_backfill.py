@@ -15,7 +15,7 @@ from smogflow.functions.text import plain_number
 from smogflow.plans.hourly_jobs import DEFAULT_BASE_URL
 from smogflow.session import new_work_dir
 from smogflow.sinks.lake import path_exists
-from smogflow.sources.downloads import PAUSES, download_files
+from smogflow.sources.downloads import PAUSES, download_files, file_contents
 from smogflow.sources.responses import COMPONENTS, readings
 
 RECEIVED_SCHEMA = "path string, location_id long, dt long, lon double, lat double, aqi int, " + ", ".join(f"{c} double" for c in COMPONENTS)
@@ -66,9 +66,7 @@ def fill_gaps(requests: DataFrame, lake: str, make_downloader, concurrency: int
     answered = report.where("outcome != 'failed'").select("location_id", "path").join(
         received_readings(spark, lake).select("path").distinct(), "path", "left_anti")
     if path_exists(spark, landed):
-        files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json").load(landed)
-                 .select(F.array_join(F.slice(F.split("path", "/"), -2, 2), "/").alias("path"), F.col("content").cast("string").alias("body")))
-        bodies = answered.join(files, "path").withColumn("http_status", F.lit(200))
+        bodies = file_contents(answered, landed).withColumns({"body": F.col("content").cast("string"), "http_status": F.lit(200)})
         (readings(bodies, keep=("path", "location_id")).where("dt is not null").select(*[c.split()[0] for c in RECEIVED_SCHEMA.split(", ")])
          .write.mode("append").parquet(f"{lake}/formatted/gaps"))
     return report

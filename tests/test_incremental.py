@@ -13,6 +13,7 @@ from smogflow.plans import gap_backfill, measurement_numbers, usage_history
 from smogflow.sinks import numbering
 from smogflow.sinks.index_sync import sync_index
 from smogflow.sinks.publish import publish_to_broker
+from smogflow.sources import downloads
 from smogflow.sources.tables import api_responses, device_messages, station_readings
 from smogflow.streaming.devices import DEVICE_SILENCE_ALERTS_SQL, silences, signs_of_life
 from tests.conftest import assert_same_rows
@@ -159,6 +160,29 @@ def test_gap_requests_are_answered_once(spark, tmp_path):
         (1, 0, 4 * HOUR, 2), (1, 8 * HOUR, 9 * HOUR, 1), (2, HOUR, 2 * HOUR, 0)]
 
 
+def test_only_new_answers_are_read_wherever_they_lie(spark, tmp_path):
+    (tmp_path / "log").mkdir()
+    url = f"https://history.example/?lat=1&lon=1&start=0&end={3 * HOUR}#"
+    requests = lambda *places: spark.createDataFrame([(i, 0, 3 * HOUR, f"{url}{i}", f"points/a/{i}.json") for i in places],
+                                                     "location_id long, start_epoch long, end_epoch long, url string, path string")
+    fill = lambda *places: gap_backfill.fill_gaps(requests(*places), f"{tmp_path}/lake", lambda: History(tmp_path / "log", None), pauses=(0.0,))
+    fill(1)
+    (tmp_path / "lake/raw/gaps/points/a/1.json").write_text("made up for this test: no longer an answer")
+    fill(1, 2)
+    assert sorted(tuple(r) for r in gap_backfill.gap_report(requests(1, 2), f"{tmp_path}/lake").collect()) == [(1, 0, 3 * HOUR, 2), (2, 0, 3 * HOUR, 2)]
+
+
+def test_file_contents_come_in_parts_that_fit_the_memory(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(downloads, "BLOCK", 3)
+    bodies = {f"{i}.bin": bytes(range(i)) for i in range(9)}
+    for name, body in bodies.items():
+        (tmp_path / name).write_bytes(body)
+    rows = spark.createDataFrame([(name,) for name in bodies if name != "4.bin"], "path string")
+    got = {r.path: bytes(r.content) for r in downloads.file_contents(rows, str(tmp_path)).collect()}
+    assert got == {name: body for name, body in bodies.items() if name != "4.bin"}
+    assert downloads.file_contents(rows.limit(0), str(tmp_path)).count() == 0
+
+
 def test_a_broken_publishing_run_is_finished_without_repeats(spark, tmp_path):
     values = spark.createDataFrame([(d, "f", i, b"same") for d in ("1", "2") for i in range(4)], "day string, source_file string, line_no long, value binary")
 
