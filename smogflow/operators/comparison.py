station_vs_model_comparison: resolve station versions once

Symptom: The comparison read and shuffled the whole station table twice, once to find the nearest points and once to pair the values.
Evidence: Over tables ten times sf0.1, two stages each wrote the same 31 MB of station versions, out of 80 MB in all.
Fix: The resolved station values are written once and read by both steps; the component's name no longer travels with every value.
Effect: at 1 GB of input CPU 1106 -> 674 s, shuffle 1.01 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.15 GB, longest task 38 -> 38 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 5190 -> 2733 s, shuffle 6.03 -> 3.66 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 0.96 GB, longest task 104 -> 95 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1154 -> 658 s, shuffle 0.97 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.16 GB, longest task 37 -> 36 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -83,8 +83,12 @@ def nearest_points(locations: DataFrame, points: DataFrame) -> DataFrame:
 
 
 def station_vs_model_comparison(readings: DataFrame, responses: DataFrame, points: DataFrame) -> DataFrame:
-    """Validated hourly station values paired with the API value at the nearest point and hour."""
-    comp = F.create_map(*[x for k, v in POLLUTANT_COMPONENTS.items() for x in (F.lit(k), F.lit(v))])
+    """Validated hourly station values paired with the API value at the nearest point and hour.
+
+    The station values are written once, since both the search for the nearest
+    points and the pairing need them.
+    """
+    spark, work = readings.sparkSession, new_work_dir(readings.sparkSession, "comparison")
     parts = F.split(F.col("geo_point_2d"), ",", -1)
     station = (counted_periods(readings, ["geo_point_2d"])
                .where(F.col("nom_poll").isin(*POLLUTANT_COMPONENTS))
@@ -93,13 +97,14 @@ def station_vs_model_comparison(readings: DataFrame, responses: DataFrame, point
                       & stripped(F.get(parts, 1)).rlike(DECIMAL_PATTERN))
                .select("code_station", "nom_poll", "period_start", F.col("value").alias("station_value"),
                        decimal_value(F.get(parts, 0)).alias("lon"), decimal_value(F.get(parts, 1)).alias("lat"),
-                       comp[F.col("nom_poll")].alias("_component"),
                        utc_ntz_to_epoch("period_start").alias("dt")))
+    station.write.parquet(f"{work}/station")
+    station = spark.read.schema(station.schema).parquet(f"{work}/station")
     near = nearest_points(station, points)
     api = latest_readings(responses)
     model = F.lit(None).cast("double")
-    for component in POLLUTANT_COMPONENTS.values():
-        model = F.when(F.col("_component") == component, F.col(component)).otherwise(model)
+    for pollutant, component in POLLUTANT_COMPONENTS.items():
+        model = F.when(F.col("nom_poll") == pollutant, F.col(component)).otherwise(model)
     return (station.join(near, ["lon", "lat"])
             .join(api.select("location_id", "dt", *POLLUTANT_COMPONENTS.values()), ["location_id", "dt"])
             .withColumn("model_value", model)

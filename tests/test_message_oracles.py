@@ -42,5 +42,11 @@ def test_station_vs_model_matches_sql(spark, tables_dir, duck):
     assert_same_rows(C.run_station_vs_model_comparison(spark, tables_dir), duck, C.STATION_VS_MODEL_COMPARISON_SQL)
 
 
+def test_station_versions_are_resolved_once_for_the_comparison(spark, tables_dir):
+    from smogflow.operators import comparison as C
+    sources = C.run_station_vs_model_comparison(spark, tables_dir).inputFiles()
+    assert any("api_responses" in f for f in sources) and not any("station_readings" in f for f in sources)
+
+
 def test_aqi_distribution_matches_sql(spark, tables_dir, duck):
     assert_same_rows(H.run_hourly_aqi_distribution(spark, tables_dir), duck, H.HOURLY_AQI_DISTRIBUTION_SQL)
